@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pressroom.functions.stamps import topic_account
 from pressroom.operators import feeds, records
+from pressroom.plans.sql import DECODED, RECORDS, VALID, upper_full, with_ctes
 from pressroom.session import fresh_path
 from pressroom.sources import directory
 from pressroom.sources import tables as T
@@ -81,3 +82,50 @@ def directory_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def unregistered_topics(spark: SparkSession, folder: str) -> DataFrame:
     return directory.unregistered_topics(T.article_log(spark, folder), T.publishers(spark, folder))
+
+
+# Reference SQL (DuckDB) for the jobs above.
+
+_DECODED = with_ctes(RECORDS, VALID, DECODED)
+_DISPLAY = ", ".join(
+    f"{upper_full(c)} AS {c}" for c in ("title", "content", "publisher_name", "category", "date_time")
+)
+
+FILTER_CATEGORY_SQL = _DECODED + "SELECT * FROM decoded WHERE category = 'Sports'"
+
+FILTER_PUBLISHER_SQL = _DECODED + "SELECT * FROM decoded WHERE publisher_id = 3"
+
+FEED_COLUMNS_SQL = _DECODED + f"SELECT seq, {_DISPLAY} FROM decoded"
+
+PUBLISHER_FEED_SQL = _DECODED + "SELECT * FROM decoded WHERE topic = '3_topic'"
+
+REGISTERED_FEED_SQL = _DECODED + (
+    "SELECT * FROM decoded WHERE topic IN (SELECT CAST(user_id AS VARCHAR) || '_topic' FROM publishers)")
+
+ALL_NEWS_FEED_SQL = _DECODED + f"""
+SELECT seq, topic, publisher_id, {_DISPLAY} FROM decoded
+WHERE topic IN (SELECT CAST(user_id AS VARCHAR) || '_topic' FROM publishers) AND category = 'Sports'"""
+
+PROFILE_FEED_SQL = _DECODED + f"""
+SELECT seq, topic, publisher_id, {_DISPLAY} FROM decoded WHERE topic = '3_topic' AND category = 'Sports'"""
+
+UNION_TOPICS_SQL = with_ctes(RECORDS) + (
+    "SELECT seq, topic, value FROM records WHERE topic IN ('3_topic', '7_topic', '11_topic')")
+
+TOPIC_SCAN_SQL = with_ctes(RECORDS) + (
+    "SELECT seq, topic, log_partition, log_offset, log_time, value FROM records "
+    "WHERE topic IN ('3_topic', '7_topic', '11_topic')")
+
+DIRECTORY_SCAN_SQL = "SELECT user_id, username FROM publishers"
+
+DIRECTORY_IDS_SQL = "SELECT user_id FROM publishers"
+
+DIRECTORY_LOOKUP_SQL = """
+SELECT user_id, username FROM publishers
+WHERE user_id IN (SELECT TRY_CAST(regexp_extract(topic, '^(-?[0-9]+)_topic$', 1) AS BIGINT) FROM article_log)"""
+
+UNREGISTERED_TOPICS_SQL = with_ctes(RECORDS) + """
+SELECT topic, count(*) AS n_records FROM records
+WHERE TRY_CAST(regexp_extract(topic, '^(-?[0-9]+)_topic$', 1) AS BIGINT) NOT IN (SELECT user_id FROM publishers)
+   OR TRY_CAST(regexp_extract(topic, '^(-?[0-9]+)_topic$', 1) AS BIGINT) IS NULL
+GROUP BY topic"""
