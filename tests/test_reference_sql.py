@@ -48,3 +48,29 @@ def test_job_matches_reference_sql(spark, name, tables):
     job, sql = CASES[name]
     path = folder(tables)
     assert_same_rows(job(spark, path), sql, path)
+
+
+from pressroom.plans import ingest  # noqa: E402
+
+INGEST_CASES = {
+    "upload_scan": (ingest.upload_scan, ingest.UPLOAD_SCAN_SQL),
+    "upload_rejects": (ingest.upload_rejects, ingest.UPLOAD_REJECTS_SQL),
+    "upload_outcomes": (ingest.upload_outcomes, ingest.UPLOAD_OUTCOMES_SQL),
+    "validate_submissions": (ingest.validate_submissions, ingest.VALIDATE_SUBMISSIONS_SQL),
+    "encode_articles": (ingest.encode_articles, ingest.ENCODE_ARTICLES_SQL),
+    "route_topic": (ingest.route_topic, ingest.ROUTE_TOPIC_SQL),
+    "stamp_articles": (ingest.stamp_articles, ingest.STAMP_ARTICLES_SQL),
+    "publish_submissions": (ingest.publish_submissions, ingest.PUBLISH_SUBMISSIONS_SQL),
+    "duplicate_submissions": (ingest.duplicate_submissions, ingest.DUPLICATE_SUBMISSIONS_SQL),
+    "topic_sink": (ingest.topic_sink, ingest.TOPIC_SINK_SQL),
+    "log_dedup": (ingest.log_dedup, ingest.LOG_DEDUP_SQL),
+    "articles_upsert": (ingest.articles_upsert, console.DECODE_ARTICLES_SQL),
+}
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(INGEST_CASES))
+def test_ingest_job_matches_reference_sql(spark, name, tables):
+    job, sql = INGEST_CASES[name]
+    path = folder(tables)
+    assert_same_rows(job(spark, path), sql, path)
