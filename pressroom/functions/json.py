@@ -96,3 +96,9 @@ def json_type_name(x: Column) -> Column:
         .when(kind == "VOID", F.lit("null"))
         .otherwise(F.lit("number"))
     )
+
+
+def string_or_null(doc: Column, name: str) -> Column:
+    """Field ``name`` if it is a JSON string, else NULL."""
+    x = _field(doc, name)
+    return F.when(F.schema_of_variant(x) == "STRING", F.variant_get(x, "$", "string"))

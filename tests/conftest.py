@@ -63,11 +63,38 @@ def duckdb_rows(sql: str, table_folder: str):
         con.close()
 
 
+def _without_floats(row):
+    return tuple(None if isinstance(v, float) else v for v in row)
+
+
+def _close(a, b) -> bool:
+    return all(
+        (math.isclose(x, y, rel_tol=1e-9, abs_tol=2e-6) if isinstance(x, float) and isinstance(y, float) else x == y)
+        for x, y in zip(a, b)
+    )
+
+
+def _match_floats(missing: collections.Counter, extra: collections.Counter):
+    """Pair rows that differ only in floats by less than the 6th decimal (summation order)."""
+    missing, extra = collections.Counter(missing), collections.Counter(extra)
+    by_key = collections.defaultdict(list)
+    for row in extra.elements():
+        by_key[_without_floats(row)].append(row)
+    for row in list(missing.elements()):
+        candidates = by_key.get(_without_floats(row), [])
+        for i, other in enumerate(candidates):
+            if _close(row, other):
+                candidates.pop(i)
+                missing[row] -= 1
+                extra[other] -= 1
+                break
+    return +missing, +extra
+
+
 def assert_same_rows(df, sql: str, table_folder: str) -> None:
     got = normalise(tuple(r) for r in df.collect())
     want = normalise(duckdb_rows(sql, table_folder))
-    missing = want - got
-    extra = got - want
+    missing, extra = _match_floats(want - got, got - want)
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, {sum(extra.values())} unexpected; "
         f"e.g. missing {list(missing)[:2]!r} unexpected {list(extra)[:2]!r}"
