@@ -47,33 +47,38 @@ def _with_document(log: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     )
 
 
+def _once_per_seq(df: DataFrame, deduplicate: bool) -> DataFrame:
+    return df.dropDuplicates(["seq"]) if deduplicate else df
+
+
 def valid_fields(
     log: DataFrame,
     fields: Mapping[str, Column | Callable[[Column], Column]],
     keep: tuple[str, ...] = ("topic",),
+    deduplicate: bool = True,
 ) -> DataFrame:
     """Valid records, one per ``seq``: ``seq``, the ``keep`` log columns and the decoded ``fields``.
 
     ``fields`` maps an output name to a function of the record's VARIANT document.
     Fields are extracted before copies are removed, so only they are shuffled.
+    Pass ``deduplicate=False`` for input that is already one row per ``seq``
+    (a de-duplicated stream).
     """
     parsed = _with_document(log, keep)
     doc = F.col(_DOC)
     exprs = [(fn(doc) if callable(fn) else fn).alias(name) for name, fn in fields.items()]
-    return (
-        parsed.select("seq", *keep, *exprs, doc.isNotNull().alias(_VALID))
-        .dropDuplicates(["seq"])
-        .where(F.col(_VALID))
-        .drop(_VALID)
-    )
+    projected = parsed.select("seq", *keep, *exprs, doc.isNotNull().alias(_VALID))
+    return _once_per_seq(projected, deduplicate).where(F.col(_VALID)).drop(_VALID)
 
 
-def nullable_fields(log: DataFrame, names: tuple[str, ...], keep: tuple[str, ...] = ("topic",)) -> DataFrame:
+def nullable_fields(
+    log: DataFrame, names: tuple[str, ...], keep: tuple[str, ...] = ("topic",), deduplicate: bool = True
+) -> DataFrame:
     """Valid records with text fields decoded nullably (JSON text for non-strings, NULL when absent)."""
-    return valid_fields(log, {n: (lambda d, n=n: J.nullable_text(d, n)) for n in names}, keep)
+    return valid_fields(log, {n: (lambda d, n=n: J.nullable_text(d, n)) for n in names}, keep, deduplicate)
 
 
-def decoded_articles(log: DataFrame, keep: tuple[str, ...] = ("topic",)) -> DataFrame:
+def decoded_articles(log: DataFrame, keep: tuple[str, ...] = ("topic",), deduplicate: bool = True) -> DataFrame:
     """Valid records with the seven article fields decoded with defaults ('' and -1)."""
     fields: dict[str, Callable[[Column], Column]] = {}
     for name in J.ARTICLE_FIELDS:
@@ -81,12 +86,12 @@ def decoded_articles(log: DataFrame, keep: tuple[str, ...] = ("topic",)) -> Data
             fields[name] = lambda d: J.integer_or_default(d, "publisher_id", -1)
         else:
             fields[name] = lambda d, n=name: J.text_or_empty(d, n)
-    return valid_fields(log, fields, keep).select("seq", *keep, *J.ARTICLE_FIELDS)
+    return valid_fields(log, fields, keep, deduplicate).select("seq", *keep, *J.ARTICLE_FIELDS)
 
 
-def article_table(log: DataFrame) -> DataFrame:
+def article_table(log: DataFrame, deduplicate: bool = True) -> DataFrame:
     """The typed article table: ``seq, topic`` and the seven fields with defaults."""
-    return decoded_articles(log).select(*ARTICLE_COLUMNS)
+    return decoded_articles(log, deduplicate=deduplicate).select(*ARTICLE_COLUMNS)
 
 
 def analysis_columns(log: DataFrame) -> DataFrame:
@@ -94,14 +99,11 @@ def analysis_columns(log: DataFrame) -> DataFrame:
     return nullable_fields(log, ANALYSIS_FIELDS, keep=()).select("seq", *ANALYSIS_FIELDS)
 
 
-def rejects(log: DataFrame) -> DataFrame:
+def rejects(log: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Records whose value is not one JSON object with distinct keys: ``seq, topic, value, reason``."""
     values = J.single_value_array("value")
-    return (
-        log.select("seq", "topic", "value", J.reject_reason(F.col("value"), values).alias("reason"))
-        .dropDuplicates(["seq"])
-        .where(F.col("reason").isNotNull())
-    )
+    reasons = log.select("seq", "topic", "value", J.reject_reason(F.col("value"), values).alias("reason"))
+    return _once_per_seq(reasons, deduplicate).where(F.col("reason").isNotNull())
 
 
 def document_keys(log: DataFrame) -> DataFrame:

@@ -26,3 +26,10 @@ def test_quality_job_matches_reference_sql(spark, name, tables):
     job, sql = CASES[name]
     path = folder(tables)
     assert_same_rows(job(spark, path), sql, path)
+
+
+def test_hourly_stream_matches_reference_sql(spark):
+    from pressroom.plans import streams
+
+    path = folder("sf0.01")
+    assert_same_rows(streams.stream_hourly_category_counts(spark, path), streams.STREAM_HOURLY_CATEGORY_COUNTS_SQL, path)
