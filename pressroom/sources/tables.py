@@ -38,12 +38,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition an input that arrives in fewer splits than the cluster has cores.
+
+    A table stored as a few unsplittable files (one row group each) would
+    otherwise run everything up to its first shuffle in a handful of tasks.
+    Partitioning by the table's key is the partitioning the first
+    de-duplication or grouping on that key needs anyway, so it costs no extra
+    exchange; inputs that already come in enough splits are left as they are.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def article_log(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, ARTICLE_LOG)
+    return spread_by_key(read_table(spark, folder, ARTICLE_LOG), "seq")
 
 
 def upload_files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, UPLOAD_FILES)
+    return spread_by_key(read_table(spark, folder, UPLOAD_FILES), "path")
 
 
 def submissions(spark: SparkSession, folder: str) -> DataFrame:
