@@ -97,19 +97,19 @@ SENTIMENT_SCORES_ONLY_SQL = SENTIMENT_SCORES_SQL + "SELECT seq, score FROM score
 SENTIMENT_HISTOGRAM_SQL = SENTIMENT_SCORES_SQL + """,
 bins AS (SELECT CAST(b AS INTEGER) AS bin, -1.0 + (2.0 * b) / 20 AS lower, -1.0 + (2.0 * (b + 1)) / 20 AS upper
          FROM range(20) r(b))
-SELECT bin, lower, upper, (SELECT count(*) FROM scores s WHERE s.score IS NOT NULL AND s.score >= lower
-                            AND (s.score < upper OR (bin = 19 AND s.score <= 1.0))) AS n
+SELECT bin, lower, upper, (SELECT count(*) FROM scores s WHERE s.score IS NOT NULL
+  AND least(((CAST(round(s.score * 1000000) AS BIGINT) + 1000000) * 20) // 2000000, 19) = bin) AS n
 FROM bins"""
 
 SENTIMENT_BANDS_SQL = SENTIMENT_SCORES_SQL + """,
-present AS (SELECT score FROM scores WHERE score IS NOT NULL),
-r AS (SELECT min(score) AS lo, max(score) AS hi FROM present),
+present AS (SELECT CAST(round(score * 1000000) AS BIGINT) AS m FROM scores WHERE score IS NOT NULL),
+r AS (SELECT min(m) AS lo, max(m) AS hi FROM present),
 placed AS (
   SELECT CASE WHEN r.lo = r.hi THEN 2
-              WHEN p.score <= r.lo + 1 * (r.hi - r.lo) / 5 THEN 0
-              WHEN p.score <= r.lo + 2 * (r.hi - r.lo) / 5 THEN 1
-              WHEN p.score <= r.lo + 3 * (r.hi - r.lo) / 5 THEN 2
-              WHEN p.score <= r.lo + 4 * (r.hi - r.lo) / 5 THEN 3 ELSE 4 END AS band
+              WHEN 5 * p.m <= 5 * r.lo + 1 * (r.hi - r.lo) THEN 0
+              WHEN 5 * p.m <= 5 * r.lo + 2 * (r.hi - r.lo) THEN 1
+              WHEN 5 * p.m <= 5 * r.lo + 3 * (r.hi - r.lo) THEN 2
+              WHEN 5 * p.m <= 5 * r.lo + 4 * (r.hi - r.lo) THEN 3 ELSE 4 END AS band
   FROM present p, r
 ),
 labels AS (SELECT * FROM (VALUES (0, 'Very Negative'), (1, 'Negative'), (2, 'Neutral'), (3, 'Positive'),

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 def read_upload_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """``path, body, user_id, received_at`` for every file below ``folder``."""
     raw = (
-        spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob).text(folder)
+        spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+        .text(folder, wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("path"),
             F.col("value").alias("body"),
