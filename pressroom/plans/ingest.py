@@ -10,6 +10,7 @@ from pressroom.session import fresh_path
 from pressroom.sources import log_store
 from pressroom.sources import tables as T
 from pressroom.sources.uploads import read_upload_folder
+from pressroom.streaming.sinks import keyed_merge
 
 
 def upload_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,18 +106,13 @@ def log_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def merge_articles(batch: DataFrame, articles_path: str, quarantine_path: str) -> None:
     """Merge one batch of log rows into the stored article table, keyed by ``seq``.
 
-    Decoded records whose ``seq`` is already stored are skipped (an anti join),
-    so replaying a batch, or batches in any order, leaves the table unchanged.
-    Rejected records go to the quarantine table the same way.
+    Decoded records whose ``seq`` is already stored are skipped (an anti join
+    against the touched ``seq`` buckets only), so replaying a batch, or batches
+    in any order, leaves the table unchanged.  Rejected records go to the
+    quarantine table the same way.
     """
-    spark = batch.sparkSession
-    for frame, path in ((records.article_table(batch), articles_path), (records.rejects(batch), quarantine_path)):
-        try:
-            stored = spark.read.parquet(path).select("seq")
-        except Exception:
-            stored = None
-        new = frame if stored is None else frame.join(stored, "seq", "left_anti")
-        new.write.mode("append").parquet(path)
+    keyed_merge(records.article_table(batch), articles_path)
+    keyed_merge(records.rejects(batch), quarantine_path)
 
 
 def articles_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,8 +69,8 @@ def _merge_articles(table_path: str, quarantine_path: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            sinks.keyed_merge(records.article_table(batch, deduplicate=False), table_path, ["seq"])
-            sinks.keyed_merge(records.rejects(batch, deduplicate=False), quarantine_path, ["seq"])
+            sinks.keyed_merge(records.article_table(batch, deduplicate=False), table_path)
+            sinks.keyed_merge(records.rejects(batch, deduplicate=False), quarantine_path)
         finally:
             batch.unpersist()
 

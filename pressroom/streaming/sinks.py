@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,14 +23,40 @@ def _stored(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | N
         return None
 
 
-def keyed_merge(rows: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None) -> None:
-    """Append the rows of ``rows`` whose ``key`` is not yet in the Parquet table at ``path``."""
-    stored = _stored(rows.sparkSession, path, key)
-    new = rows if stored is None else rows.join(stored, key, "left_anti")
-    writer = new.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+SEQ_BUCKET = "seq_bucket"
+SEQ_BUCKET_WIDTH = 1 << 20
+
+
+def seq_bucket(key: str) -> Column:
+    """The storage bucket of a key: consecutive ranges of 2**20 record numbers."""
+    return F.floor(F.col(key) / SEQ_BUCKET_WIDTH).cast("bigint")
+
+
+def keyed_merge(rows: DataFrame, path: str, key: str = "seq") -> None:
+    """Append the rows of ``rows`` whose ``key`` is not yet in the Parquet table at ``path``.
+
+    The table is partitioned by ``seq_bucket`` (ranges of the key).  Before the
+    anti join, the stored side is restricted to the buckets this batch touches
+    - a short list, fetched to the driver - so Parquet partition pruning keeps
+    the cost of a merge proportional to the batch, not to the whole table.
+    """
+    spark = rows.sparkSession
+    keyed = rows.withColumn(SEQ_BUCKET, seq_bucket(key))
+    stored = _stored(spark, path, [SEQ_BUCKET, key])
+    if stored is None:
+        new = keyed
+    else:
+        touched = [r[0] for r in keyed.select(SEQ_BUCKET).distinct().collect()]
+        if not touched:
+            return
+        nearby = stored.where(F.col(SEQ_BUCKET).isin(touched))
+        new = keyed.join(nearby, [SEQ_BUCKET, key], "left_anti")
+    new.write.mode("append").partitionBy(SEQ_BUCKET).parquet(path)
+
+
+def read_keyed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read a table written by :func:`keyed_merge`, without its bucket column."""
+    return spark.read.parquet(path).select(*columns)
 
 
 def delta_counts(path: str, keys: list[str]) -> Callable[[DataFrame, int], None]:

@@ -95,7 +95,7 @@ def test_decoder_restart_loses_and_repeats_nothing(spark):
     got = spark.read.parquet(f"{base}/articles").select(*records.ARTICLE_COLUMNS)
     assert got.count() == got.select("seq").distinct().count()
     assert rows(got) == rows(console.decode_articles(spark, folder("odd")))
-    quarantined = spark.read.parquet(f"{base}/quarantine")
+    quarantined = spark.read.parquet(f"{base}/quarantine").select("seq", "topic", "value", "reason")
     assert rows(quarantined) == rows(console.log_rejects(spark, folder("odd")))
 
 
