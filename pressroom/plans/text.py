@@ -30,11 +30,10 @@ def text_summaries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summaries_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the content summaries as CSV twice (the second replaces the first) and read the current one back."""
+    """Write the content summaries as the current CSV version of a summaries output and read it back."""
     summaries = text_summaries(spark, folder)
     path = fresh_path(spark, "summaries")
     versioned_csv.write(summaries, path)
-    versioned_csv.write(summaries, path)
     return versioned_csv.read(spark, path, SUMMARY_SCHEMA)
 
 

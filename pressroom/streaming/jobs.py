@@ -27,6 +27,20 @@ from pressroom.streaming import sinks
 from pressroom.streaming.sources import SUBMISSIONS_SCHEMA, UPLOAD_FILES_SCHEMA, log_stream, parquet_stream
 
 LATE_AFTER_SECONDS = 24 * 3600
+TOPIC_WRITERS = 4
+
+
+def _by_topic(records: DataFrame, *keys: str) -> DataFrame:
+    """Spread a micro-batch over writers by ``(topic, salt)``.
+
+    Each topic is written by at most ``TOPIC_WRITERS`` tasks (few files per
+    topic and batch), and a hot topic is split over that many tasks instead of
+    one.  The salt is a hash of the record's own key, so a replayed batch is
+    partitioned the same way.
+    """
+    parts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod(F.xxhash64(*keys), F.lit(TOPIC_WRITERS))
+    return records.repartition(parts, F.col("topic"), salt)
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -40,7 +54,7 @@ def start_upload_publisher(spark: SparkSession, uploads_path: str, log_path: str
     files = parquet_stream(spark, uploads_path, UPLOAD_FILES_SCHEMA, max_files_per_trigger)
     published = ingest.stamped_uploads(files)
     rejected = ingest.quarantined_uploads(files)
-    q1 = _trigger(published.writeStream.format("parquet").partitionBy("topic")
+    q1 = _trigger(_by_topic(published, "path", "pos").writeStream.format("parquet").partitionBy("topic")
                   .option("path", log_path).option("checkpointLocation", f"{checkpoint}/records"),
                   available_now, interval).start()
     q2 = _trigger(rejected.writeStream.format("parquet")
@@ -56,7 +70,7 @@ def start_submission_publisher(spark: SparkSession, submissions_path: str, log_p
     posts = parquet_stream(spark, submissions_path, SUBMISSIONS_SCHEMA, max_files_per_trigger)
     published = ingest.publish_submissions(posts)
     invalid = ingest.validate_submissions(posts).where(~F.col("valid")).select("sub_id", "errors")
-    q1 = _trigger(published.writeStream.format("parquet").partitionBy("topic")
+    q1 = _trigger(_by_topic(published, "sub_id").writeStream.format("parquet").partitionBy("topic")
                   .option("path", log_path).option("checkpointLocation", f"{checkpoint}/records"),
                   available_now, interval).start()
     q2 = _trigger(invalid.writeStream.format("parquet")
