@@ -131,3 +131,29 @@ def approx_distinct_authors(log: DataFrame, lg_config_k: int = 14) -> DataFrame:
         .groupBy("category")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("publisher_name", lg_config_k)).cast("double").alias("approx_authors"))
     )
+
+
+def arrival_delays(log: DataFrame) -> DataFrame:
+    """Valid records with a well-formed stamp: ``seq, topic, delay_seconds`` (log time minus stamped time)."""
+    fields = R.valid_fields(log, {"_stamp": lambda d: J.string_or_null(d, "date_time")}, keep=("topic", "log_time"))
+    timed = fields.select("seq", "topic", "log_time", parse_stamp(F.col("_stamp")).alias("event_time"))
+    delay = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("log_time")) / F.lit(1_000_000.0)
+    return timed.where(F.col("event_time").isNotNull()).select("seq", "topic", delay.alias("delay_seconds"))
+
+
+def arrival_delay_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per topic: records with a stamp, approximate median, 95th and 99th percentile and largest producer lag.
+
+    Each topic keeps one mergeable quantile sketch (rank error about
+    1/accuracy), so a hot topic costs no more memory than a quiet one.
+    """
+    delays = arrival_delays(log)
+    qs = F.percentile_approx("delay_seconds", F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99)), accuracy)
+    per_topic = delays.groupBy("topic").agg(
+        F.count("*").alias("n_records"), qs.alias("_q"), F.max("delay_seconds").alias("max_delay_seconds")
+    )
+    return per_topic.select(
+        "topic", "n_records",
+        F.col("_q")[0].alias("p50_delay_seconds"), F.col("_q")[1].alias("p95_delay_seconds"),
+        F.col("_q")[2].alias("p99_delay_seconds"), "max_delay_seconds",
+    )

@@ -49,6 +49,11 @@ def approx_distinct_authors(spark: SparkSession, folder: str) -> DataFrame:
     return quality.approx_distinct_authors(T.article_log(spark, folder))
 
 
+def arrival_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Producer lag per topic: how long after its stamp the log accepted each record."""
+    return quality.arrival_delay_quantiles(T.article_log(spark, folder))
+
+
 # Reference SQL (DuckDB) for the jobs above.
 
 _STAMP = r"""CASE WHEN regexp_full_match({x}, '\d{{4}}-\d{{2}}-\d{{2}}_\d{{2}}:\d{{2}}:\d{{2}}')

@@ -49,3 +49,23 @@ def test_quantiles_within_rank_error(spark):
     for r in rows:
         ranks = [i + 1 for i, s in enumerate(scores) if s == r.score]
         assert ranks and any(abs(rank - r.q * n) <= 0.01 * n + 1 for rank in ranks)
+
+
+def test_arrival_delay_quantiles_within_rank_error(spark):
+    from pressroom.operators import quality as Q
+
+    path = folder("sf0.01")
+    log = T.article_log(spark, path)
+    delays = {}
+    for r in Q.arrival_delays(log).collect():
+        delays.setdefault(r.topic, []).append(r.delay_seconds)
+    rows = {r.topic: r for r in quality.arrival_delay_quantiles(spark, path).collect()}
+    assert set(rows) == set(delays)
+    for topic, values in delays.items():
+        values.sort()
+        n = len(values)
+        row = rows[topic]
+        assert row.n_records == n and row.max_delay_seconds == values[-1]
+        for q, got in ((0.5, row.p50_delay_seconds), (0.95, row.p95_delay_seconds), (0.99, row.p99_delay_seconds)):
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(rank - q * n) for rank in ranks) <= 0.01 * n + 1
