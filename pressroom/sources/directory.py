@@ -66,6 +66,15 @@ def append(directory: DataFrame, handles: DataFrame, path: str, column: str = "u
     return spark.read.parquet(path).select("user_id", "username")
 
 
+def append_jdbc(handles: DataFrame, url: str, table: str = "users_info", column: str = "username",
+                properties: dict[str, str] | None = None) -> None:
+    """Register ``handles`` in a database directory; the database's identity column assigns the ids.
+
+    Only the handle is written, so existing ids are never supplied or changed.
+    """
+    handles.select(F.col(column).alias("username")).write.jdbc(url, table, mode="append", properties=properties or {})
+
+
 def topic_counts(log: DataFrame) -> DataFrame:
     """Records per topic with the topic's account id: ``topic, n_records, account_id``."""
     return log.select("seq", "topic").dropDuplicates(["seq"]).groupBy("topic").agg(F.count("*").alias("n_records")).withColumn(

@@ -157,3 +157,24 @@ def test_results_do_not_depend_on_partition_count(spark, log):
         assert sorted(stats.category_counts(log.repartition(5)).collect()) == before
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", current)
+
+
+def test_pages_partition_the_log(spark):
+    from pressroom.sources import tables as T
+    from tests.conftest import folder
+
+    log = T.article_log(spark, folder("odd"))
+    size = 97
+    pages = stats.page_count(log, size).first().pages
+    seen = []
+    for page in range(1, pages + 2):
+        seen.extend(r.seq for r in stats.article_page(log, page, size).collect())
+    assert seen == sorted(r.seq for r in records.log_records(log, "seq").collect())
+    cursor, walked = None, []
+    while True:
+        batch = [r.seq for r in stats.page_after(log, cursor, 400).collect()]
+        if not batch:
+            break
+        walked.extend(batch)
+        cursor = batch[-1]
+    assert walked == seen
