@@ -201,18 +201,46 @@ def stamp_articles(files: DataFrame, posts: DataFrame) -> DataFrame:
 def duplicate_submissions(posts: DataFrame, window_seconds: int = 60) -> DataFrame:
     """Double submits: posts repeating an earlier post's account and fields within ``window_seconds``.
 
-    Within one group of equal (account, fields) - NULL equal to NULL - posts are
-    ordered by time and id; a gap over the limit starts a new chain, and every
+    Posts with equal (account, fields) - NULL equal to NULL - form a group;
+    ordered by time and id, a gap over the limit starts a new chain, and every
     later post of a chain points at the chain's first post.
+
+    The scan is two-level so that a flood of identical posts never lands in
+    one task: chains are found inside blocks of ``window_seconds`` of each
+    group (work bounded by the posting rate), and one summary row per block
+    (first and last time, number of chains, start of the last chain) is then
+    scanned per group to carry chains across blocks (work bounded by the
+    group's active time, not its number of posts).
     """
     from pyspark.sql import Window
 
-    keys = ["user_id", *FORM_FIELDS]
-    order = Window.partitionBy(*keys).orderBy("submitted_at", "sub_id")
-    gap = F.timestamp_diff("MICROSECOND", F.lag("submitted_at").over(order), F.col("submitted_at"))
-    new_chain = gap.isNull() | (gap > window_seconds * 1_000_000)
-    starts = posts.select(*keys, "sub_id", "submitted_at", F.when(new_chain, 1).otherwise(0).alias("_start"))
-    chains = starts.withColumn("_chain", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    chain_order = Window.partitionBy(*keys, "_chain").orderBy("submitted_at", "sub_id")
-    firsts = chains.withColumn("first_sub_id", F.first("sub_id").over(chain_order)).withColumn("_n", F.row_number().over(chain_order))
-    return firsts.where(F.col("_n") > 1).select("sub_id", "first_sub_id")
+    width = window_seconds * 1_000_000
+    group = F.struct(F.col("user_id"), *[F.col(f) for f in FORM_FIELDS]).alias("_group")
+    epoch = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col("submitted_at"))
+    timed = posts.select(group, "sub_id", micros.alias("_us")).withColumn("_block", F.floor(F.col("_us") / width))
+
+    in_block = Window.partitionBy("_group", "_block").orderBy("_us", "sub_id")
+    gap = F.col("_us") - F.lag("_us").over(in_block)
+    local = timed.withColumn("_start", (gap.isNull() | (gap > width)).cast("int"))
+    local = local.withColumn("_chain", F.sum("_start").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
+    chain_window = Window.partitionBy("_group", "_block", "_chain").orderBy("_us", "sub_id")
+    local = local.withColumn("_chain_first", F.first("sub_id").over(chain_window))
+
+    blocks = local.groupBy("_group", "_block").agg(
+        F.min("_us").alias("_first_us"), F.max("_us").alias("_last_us"), F.max("_chain").alias("_chains"),
+        F.min_by("sub_id", F.struct("_us", "sub_id")).alias("_first_id"),
+        F.max_by("_chain_first", F.struct("_us", "sub_id")).alias("_last_chain_first"),
+    )
+    across = Window.partitionBy("_group").orderBy("_block")
+    continued = F.coalesce(F.col("_first_us") - F.lag("_last_us").over(across) <= width, F.lit(False))
+    blocks = blocks.withColumn("_continued", continued)
+    anchor = F.when(F.col("_chains") > 1, F.col("_last_chain_first")).when(~F.col("_continued"), F.col("_first_id"))
+    blocks = blocks.withColumn("_open", F.last(anchor, ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, 0)))
+    blocks = blocks.withColumn("_carried", F.when(F.col("_continued"), F.lag("_open").over(across)))
+
+    joined = local.join(blocks.select("_group", "_block", "_continued", "_carried"), ["_group", "_block"])
+    first_chain_carried = (F.col("_chain") == 1) & F.col("_continued")
+    first = F.when(first_chain_carried, F.col("_carried")).otherwise(F.col("_chain_first"))
+    starts_chain = (F.col("_start") == 1) & ~first_chain_carried
+    return joined.where(~starts_chain).select("sub_id", first.alias("first_sub_id"))

@@ -107,3 +107,29 @@ def test_upload_folder_publishes_and_quarantines(spark):
     # A rerun stamps the same files identically.
     again = publish_upload_folder(spark, f"{base}/in", f"{base}/log2", f"{base}/quarantine2")
     assert sorted(r.value for r in again.collect()) == sorted(r.value for r in published.collect())
+
+
+def test_double_submits_chain_across_blocks(spark):
+    from datetime import timedelta
+
+    # Made-up posts: a long chain every 50 s (crossing many one-minute blocks), a gap,
+    # a second chain, NULL fields that must still match, and an unrelated post.
+    base = datetime.datetime(2024, 5, 1, 10, 0, 0)
+    rows, expected = [], {}
+    for i in range(12):
+        rows.append((100 + i, 9, base + timedelta(seconds=50 * i), "T", "C", "Sports", "Ann"))
+        if i:
+            expected[100 + i] = 100
+    rows.append((200, 9, base + timedelta(seconds=50 * 11 + 61), "T", "C", "Sports", "Ann"))
+    rows.append((201, 9, base + timedelta(seconds=50 * 11 + 121), "T", "C", "Sports", "Ann"))
+    expected[201] = 200
+    rows.append((300, None, base, None, "C", None, "Bo"))
+    rows.append((301, None, base + timedelta(seconds=59), None, "C", None, "Bo"))
+    expected[301] = 300
+    rows.append((400, 9, base + timedelta(seconds=10), "Other", "C", "Sports", "Ann"))
+    posts = spark.createDataFrame(
+        [(sid, uid, t, ti, co, ca, pn, None, None) for sid, uid, t, ti, co, ca, pn in rows],
+        "sub_id BIGINT, user_id BIGINT, submitted_at TIMESTAMP_NTZ, title STRING, content STRING, category STRING, "
+        "publisher_name STRING, client_news_id BIGINT, client_date_time STRING")
+    got = {r.sub_id: r.first_sub_id for r in ingest.duplicate_submissions(posts).collect()}
+    assert got == expected
