@@ -178,3 +178,14 @@ def test_pages_partition_the_log(spark):
         walked.extend(batch)
         cursor = batch[-1]
     assert walked == seen
+
+
+def test_distributed_rank_matches_a_sort(spark):
+    from pressroom.operators.ranking import rank_all
+
+    # Made-up counts with many ties, spread over several partitions.
+    rows = [(f"k{i:04d}", (i * 7919) % 13) for i in range(500)]
+    df = spark.createDataFrame(rows, "key STRING, n BIGINT").repartition(7)
+    got = [(r.rank, r.key) for r in rank_all(df, [F.desc("n"), F.asc("key")]).collect()]
+    want = sorted(rows, key=lambda kv: (-kv[1], kv[0]))
+    assert sorted(got) == [(i + 1, k) for i, (k, _) in enumerate(want)]
