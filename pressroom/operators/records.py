@@ -47,6 +47,21 @@ def _with_document(log: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     )
 
 
+def documents(log: DataFrame, keep: tuple[str, ...] = ("topic", "log_time")) -> DataFrame:
+    """Valid records, once per ``seq``, with their parsed JSON document (a VARIANT column).
+
+    Every decoder in this module also accepts this frame in place of the log
+    and then skips the parse and the de-duplication.  Persist it to let
+    several jobs share one parse, as the analysis report does.
+    """
+    parsed = _with_document(log_records(log, "seq", *keep, "value"), keep)
+    return parsed.where(F.col(_DOC).isNotNull()).select("seq", *keep, _DOC)
+
+
+def _is_documents(df: DataFrame) -> bool:
+    return _DOC in df.columns and "value" not in df.columns
+
+
 def _once_per_seq(df: DataFrame, deduplicate: bool) -> DataFrame:
     return df.dropDuplicates(["seq"]) if deduplicate else df
 
@@ -64,9 +79,11 @@ def valid_fields(
     Pass ``deduplicate=False`` for input that is already one row per ``seq``
     (a de-duplicated stream).
     """
-    parsed = _with_document(log, keep)
     doc = F.col(_DOC)
     exprs = [(fn(doc) if callable(fn) else fn).alias(name) for name, fn in fields.items()]
+    if _is_documents(log):
+        return log.select("seq", *keep, *exprs)
+    parsed = _with_document(log, keep)
     projected = parsed.select("seq", *keep, *exprs, doc.isNotNull().alias(_VALID))
     return _once_per_seq(projected, deduplicate).where(F.col(_VALID)).drop(_VALID)
 
