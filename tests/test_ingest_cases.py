@@ -133,3 +133,45 @@ def test_double_submits_chain_across_blocks(spark):
         "publisher_name STRING, client_news_id BIGINT, client_date_time STRING")
     got = {r.sub_id: r.first_sub_id for r in ingest.duplicate_submissions(posts).collect()}
     assert got == expected
+
+
+def _python_publish(rows):
+    """Frame, split and stamp upload rows with Python's json module: {(path, pos): (topic, object)}."""
+    import re
+
+    def unique(pairs):
+        if len({k for k, _ in pairs}) != len(pairs):
+            raise ValueError("duplicate key")
+        return dict(pairs)
+
+    out = {}
+    for path, body, user_id, received_at in rows:
+        framed = "[" + re.sub(r",[ \t\n\x0b\f\r]*\Z", "", body) + "]"
+        try:
+            objects = json.loads(framed, object_pairs_hook=unique)
+        except ValueError:
+            continue
+        if not all(isinstance(o, dict) for o in objects):
+            continue
+        account = 0 if user_id is None else user_id
+        topic = f"{account}_topic"
+        stamp = received_at.strftime("%Y-%m-%d_%H:%M:%S")
+        for pos, obj in enumerate(objects):
+            merged = {k: v for k, v in obj.items() if k not in ("news_id", "date_time", "publisher_id")}
+            merged.update(news_id=f"{topic}_{stamp}", date_time=stamp, publisher_id=account)
+            out[(path, pos)] = (topic, merged)
+    return out
+
+
+def test_publish_uploads_matches_python(spark):
+    from pressroom.plans import ingest as jobs
+    from pressroom.sources import tables as T
+    from tests.conftest import folder
+
+    path = folder("sf0.01")
+    rows = [tuple(r) for r in T.upload_files(spark, path).select("path", "body", "user_id", "received_at").collect()]
+    want = _python_publish(rows)
+    got = {(r.path, r.pos): (r.topic, json.loads(r.value)) for r in jobs.publish_uploads(spark, path).collect()}
+    assert got == want
+    objects = {(r.path, r.pos): json.loads(r.obj) for r in jobs.explode_batch(spark, path).collect()}
+    assert set(objects) == set(want)
