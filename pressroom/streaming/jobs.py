@@ -7,11 +7,13 @@ it stopped:
 
 * publishing jobs are stateless and write through Spark's file sink, which
   commits each micro-batch exactly once;
-* the article table and the feed merge each micro-batch keyed by ``seq``;
-* counting jobs append per-batch delta counts tagged with the batch id.
-
-The only streaming state is the de-duplication of copied log rows, bounded by
-the watermark on ``log_time``.
+* the article table and the feed are stateless streams: each micro-batch is
+  de-duplicated on its own and merged keyed by ``seq``, so copies arriving in
+  different batches, replays and out-of-order arrivals are all absorbed by
+  the merge;
+* counting jobs drop copied log rows with ``dropDuplicatesWithinWatermark``
+  (state bounded by a one-day delay on ``log_time``) and append per-batch
+  delta counts tagged with the batch id.
 """
 
 from __future__ import annotations
@@ -81,12 +83,12 @@ def start_submission_publisher(spark: SparkSession, submissions_path: str, log_p
 
 def _merge_articles(table_path: str, quarantine_path: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        once = batch.dropDuplicates(["seq"]).persist()
         try:
-            sinks.keyed_merge(records.article_table(batch, deduplicate=False), table_path)
-            sinks.keyed_merge(records.rejects(batch, deduplicate=False), quarantine_path)
+            sinks.keyed_merge(records.article_table(once, deduplicate=False), table_path)
+            sinks.keyed_merge(records.rejects(once, deduplicate=False), quarantine_path)
         finally:
-            batch.unpersist()
+            once.unpersist()
 
     return merge
 
@@ -95,7 +97,7 @@ def start_article_decoder(spark: SparkSession, log_path: str, table_path: str, q
                           checkpoint: str, available_now: bool = False, interval: str = "10 seconds",
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Decode new log records into the article table keyed by ``seq``; rejects to quarantine with reason."""
-    stream = log_stream(spark, log_path, max_files_per_trigger)
+    stream = log_stream(spark, log_path, max_files_per_trigger, copies_within=None)
     writer = stream.writeStream.foreachBatch(_merge_articles(table_path, quarantine_path)).option(
         "checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
@@ -105,7 +107,7 @@ def start_feed(spark: SparkSession, log_path: str, directory: DataFrame, table_p
                checkpoint: str, available_now: bool = False, interval: str = "10 seconds",
                max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the registered-accounts feed current: a stream-static semi join with the directory."""
-    stream = feeds.registered_records(log_stream(spark, log_path, max_files_per_trigger), directory)
+    stream = feeds.registered_records(log_stream(spark, log_path, max_files_per_trigger, copies_within=None), directory)
     writer = stream.writeStream.foreachBatch(_merge_articles(table_path, quarantine_path)).option(
         "checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()

@@ -36,12 +36,18 @@ def parquet_stream(spark: SparkSession, path: str, schema: str, max_files_per_tr
 
 
 def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-               late_after: str = "1 hour") -> DataFrame:
-    """The article log as a stream, with exact copies of a row (same ``seq``) dropped.
-
-    Copies are recognised within the watermark delay on ``log_time``; the
-    de-duplication state therefore stays bounded.
+               copies_within: str | None = "1 day") -> DataFrame:
+    """The article log as a stream.
+
+    With ``copies_within`` set, exact copies of a row (same ``seq``) are
+    dropped when they arrive within that delay on ``log_time`` of each other;
+    the de-duplication state is bounded by the delay, and rows arriving more
+    than the delay behind the newest ``log_time`` seen are treated as late and
+    dropped.  With ``None`` the stream is stateless and keeps every row; jobs
+    whose sink is keyed by ``seq`` use that.
     """
     stream = parquet_stream(spark, path, ARTICLE_LOG_SCHEMA, max_files_per_trigger)
+    if copies_within is None:
+        return stream
     timed = stream.withColumn(EVENT_TIME, as_instant(F.col("log_time")))
-    return timed.withWatermark(EVENT_TIME, late_after).dropDuplicatesWithinWatermark(["seq"]).drop(EVENT_TIME)
+    return timed.withWatermark(EVENT_TIME, copies_within).dropDuplicatesWithinWatermark(["seq"]).drop(EVENT_TIME)

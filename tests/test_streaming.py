@@ -123,3 +123,16 @@ def test_quality_jobs_unaffected_by_session_zone(spark):
         assert rows(quality.late_arrivals(spark, path)) == before
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_decoder_keeps_records_arriving_out_of_order(spark):
+    base = tempfile.mkdtemp(prefix="stream-order-")
+    source = os.path.join(base, "log")
+    batches = _split_log_into(spark, folder("odd"), source, 3)
+    # Made-up arrival order for the test: newest records first, oldest last.
+    for b in reversed(batches):
+        b.coalesce(1).write.mode("append").parquet(source)
+    jobs.start_article_decoder(spark, source, f"{base}/articles", f"{base}/quarantine", f"{base}/ck",
+                               available_now=True, max_files_per_trigger=1).awaitTermination()
+    got = spark.read.parquet(f"{base}/articles").select(*records.ARTICLE_COLUMNS)
+    assert rows(got) == rows(console.decode_articles(spark, folder("odd")))
