@@ -29,3 +29,13 @@ def test_log_store_appends_and_prunes(spark):
     assert sorted(r.value for r in log_store.read_store(spark, path, ["7_topic"]).collect()) == sorted(
         [v for i, t, v in rows if t == "7_topic"] + [v for i, t, v in rows if t == "7_topic" and i < 6]
     )
+
+
+def test_topic_reads_prune_store_folders(spark):
+    path = tempfile.mkdtemp(prefix="store-prune-") + "/log"
+    rows = [(i, f"{i % 4}_topic", "{}") for i in range(40)]
+    log_store.append_records(spark.createDataFrame(rows, "seq BIGINT, topic STRING, value STRING"), path, keys=("seq",))
+    scan = log_store.read_store(spark, path, ["2_topic"])
+    plan = scan._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(topic" in plan and "2_topic" in plan
+    assert scan.count() == 10
