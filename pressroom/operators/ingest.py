@@ -30,17 +30,37 @@ FORM_FIELDS = ("title", "content", "category", "publisher_name")
 REJECT_NOT_OBJECT_ARRAY = "not_an_array_of_distinct_key_objects"
 
 
-def framed_text(body: Column) -> Column:
-    return F.concat(F.lit("["), F.regexp_replace(body, r",\s*\z", ""), F.lit("]"))
+OBJECTS = "objects"
+JSON_LINES = "jsonl"
+ARRAY = "array"
+BODY_FORMATS = (OBJECTS, JSON_LINES, ARRAY)
+
+
+def framed_text(body: Column, body_format: str = OBJECTS) -> Column:
+    """The body as one JSON array text.
+
+    ``objects`` (the upload default): objects separated by commas, one final
+    comma and any white space after it dropped, wrapped in brackets.
+    ``jsonl``: one object per non-blank line.  ``array``: the body already is
+    an array.
+    """
+    if body_format == OBJECTS:
+        return F.concat(F.lit("["), F.regexp_replace(body, r",\s*\z", ""), F.lit("]"))
+    if body_format == JSON_LINES:
+        lines = F.filter(F.split(body, r"\r?\n"), lambda line: F.trim(line) != "")
+        return F.concat(F.lit("["), F.array_join(lines, ","), F.lit("]"))
+    if body_format == ARRAY:
+        return body
+    raise ValueError(f"body_format must be one of {', '.join(BODY_FORMATS)}")
 
 
 def _objects(framed: Column) -> Column:
     return F.try_variant_get(F.try_parse_json(framed), "$", "array<variant>")
 
 
-def frame_uploads(files: DataFrame) -> DataFrame:
+def frame_uploads(files: DataFrame, body_format: str = OBJECTS) -> DataFrame:
     """One row per file: ``path, user_id, received_at, framed, accepted`` plus ``objects`` (array<variant>)."""
-    framed = files.select("path", "user_id", "received_at", "body", framed_text(F.col("body")).alias("framed"))
+    framed = files.select("path", "user_id", "received_at", "body", framed_text(F.col("body"), body_format).alias("framed"))
     with_objects = framed.withColumn("_parsed", _objects(F.col("framed")))
     all_objects = F.forall(F.col("_parsed"), lambda o: F.coalesce(F.schema_of_variant(o).startswith("OBJECT"), F.lit(False)))
     accepted = F.coalesce(F.col("_parsed").isNotNull() & all_objects, F.lit(False))
@@ -65,9 +85,9 @@ def quarantined_uploads(files: DataFrame) -> DataFrame:
     return upload_rejects(files).withColumn("reason", F.lit(REJECT_NOT_OBJECT_ARRAY))
 
 
-def upload_objects(files: DataFrame) -> DataFrame:
+def upload_objects(files: DataFrame, body_format: str = OBJECTS) -> DataFrame:
     """One row per object of an accepted file: ``path, user_id, received_at, pos, obj`` (VARIANT)."""
-    framed = frame_uploads(files).where(F.col("accepted"))
+    framed = frame_uploads(files, body_format).where(F.col("accepted"))
     return framed.select("path", "user_id", "received_at", F.posexplode("objects").alias("pos", "obj"))
 
 
@@ -110,9 +130,9 @@ def merged_value(obj: Column, stamp: dict[str, Column]) -> Column:
     return F.to_json(F.map_concat(kept, added))
 
 
-def stamped_uploads(files: DataFrame) -> DataFrame:
+def stamped_uploads(files: DataFrame, body_format: str = OBJECTS) -> DataFrame:
     """Objects merged with their file's stamp: ``path, pos, topic, value``."""
-    objects = upload_objects(files)
+    objects = upload_objects(files, body_format)
     stamp = file_stamp(F.col("user_id"), F.col("received_at"))
     return objects.select(
         "path", F.col("pos").cast("int").alias("pos"), stamp["topic"].alias("topic"),

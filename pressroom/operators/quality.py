@@ -96,6 +96,12 @@ def json_infer(log: DataFrame) -> DataFrame:
     return keys.groupBy("key").agg(F.array_sort(F.collect_set("type")).alias("types"), F.count("*").alias("n_records"))
 
 
+def merged_schema(log: DataFrame) -> DataFrame:
+    """Spark's own merged schema of all valid record documents: one row, ``schema`` as DDL-like text."""
+    docs = R.valid_fields(log, {"_d": lambda d: d}, keep=())
+    return docs.agg(F.schema_of_variant_agg("_d").alias("schema"))
+
+
 def daily_category_trend(log: DataFrame) -> DataFrame:
     """Valid records per stamped day and exact category."""
     fields = R.nullable_fields(log, ("date_time", "category"), keep=())

@@ -175,3 +175,16 @@ def test_publish_uploads_matches_python(spark):
     assert got == want
     objects = {(r.path, r.pos): json.loads(r.obj) for r in jobs.explode_batch(spark, path).collect()}
     assert set(objects) == set(want)
+
+
+def test_explicit_body_formats(spark):
+    # Made-up bodies: JSON Lines with a CRLF and a blank line, and a bracketed array.
+    files = spark.createDataFrame([
+        ("lines", '{"t":"1"}\r\n\n{"t":"2"}\n', 3, T0),
+        ("array", '[{"t":"1"},{"t":"2"},{"t":"3"}]', 3, T0),
+    ], "path STRING, body STRING, user_id BIGINT, received_at TIMESTAMP_NTZ")
+    lines = ingest.stamped_uploads(files.where("path = 'lines'"), ingest.JSON_LINES).collect()
+    assert sorted(json.loads(r.value)["t"] for r in lines) == ["1", "2"]
+    arrays = ingest.stamped_uploads(files.where("path = 'array'"), ingest.ARRAY).collect()
+    assert len(arrays) == 3
+    assert ingest.upload_objects(files.where("path = 'lines'")).count() == 0

@@ -189,3 +189,10 @@ def test_distributed_rank_matches_a_sort(spark):
     got = [(r.rank, r.key) for r in rank_all(df, [F.desc("n"), F.asc("key")]).collect()]
     want = sorted(rows, key=lambda kv: (-kv[1], kv[0]))
     assert sorted(got) == [(i + 1, k) for i, (k, _) in enumerate(want)]
+
+
+def test_merged_schema_names_every_key(log):
+    from pressroom.operators import quality
+
+    schema = quality.merged_schema(log).first().schema
+    assert schema.startswith("OBJECT<") and all(k in schema for k in ("title", "content", "publisher_id"))
