@@ -4,9 +4,9 @@
    fewer than ``min_words`` are left out).  Records with *identical* word sets
    are collapsed first, keyed by a digest of the sorted set, so a group of
    copies is handled once however large it is.
-2. MinHash signatures of ``bands * rows`` values per distinct set, computed
+2. MinHash signatures of ``bands * rows`` values per set, computed
    vectorised with numpy inside a pandas UDF (one hash per word, then cheap
-   universal re-hashing), so the cost is linear in the words of each set.
+   universal re-hashing over whole batches), so the cost is linear in words.
 3. Banding (LSH): each set emits one key per band; sets sharing a band key are
    candidates.  This is an equi-join on ``(band, key)`` - no cross product.
    With 30 bands of 7 rows a pair at similarity 0.8 is missed with
@@ -34,37 +34,50 @@ from pressroom.session import ensure_checkpoint_dir
 
 BANDS = 30
 ROWS = 7
-_PRIME = (1 << 61) - 1
 _SEED = 20240101
 
 
-def minhash(n_hashes: int = BANDS * ROWS, seed: int = _SEED):
+def minhash(n_hashes: int = BANDS * ROWS, seed: int = _SEED, chunk_words: int = 40_000):
     """A pandas UDF mapping a word array to its ``n_hashes`` MinHash values.
 
-    Each word is hashed once (pandas' vectorised hash); the ``n_hashes`` hash
-    functions are universal re-hashes ``(a*h + b) mod p`` of that value, taken
-    as one numpy matrix per set.  The UDF needs only numpy and pandas on the
-    executors.
+    Each word is hashed once (pandas' vectorised 64-bit hash); the
+    ``n_hashes`` hash functions are multiply-shift re-hashes of that value,
+    ``((a*h + b) mod 2**64) >> 32`` with odd ``a``, computed with numpy's
+    wrapping unsigned arithmetic.  The words of many sets are processed
+    together as one numpy matrix - at most ``chunk_words`` words at a time,
+    about 70 MB - and each set's minimum is a segmented ``np.minimum.reduceat``,
+    so there is no Python loop per word or per hash.  The UDF needs only numpy
+    and pandas on the executors.
     """
     rng = np.random.default_rng(seed)
-    a = rng.integers(1, 1 << 31, size=n_hashes, dtype=np.int64).astype(np.uint64)
-    b = rng.integers(0, _PRIME, size=n_hashes, dtype=np.int64).astype(np.uint64)
-    prime = np.uint64(_PRIME)
+    a = (rng.integers(0, 1 << 62, size=n_hashes, dtype=np.int64).astype(np.uint64) << np.uint64(1)) | np.uint64(1)
+    b = rng.integers(0, 1 << 62, size=n_hashes, dtype=np.int64).astype(np.uint64)
+    shift = np.uint64(32)
 
-    def signature(words) -> np.ndarray:
+    def chunk_signatures(sets) -> list:
         import numpy as np_
         import pandas as pd_
 
-        h = (pd_.util.hash_array(np_.asarray(words, dtype=object)) % prime)[:, None]
-        # a < 2**31 and h < 2**61: split h so no partial product exceeds 64 bits.
-        lo = (h & np_.uint64(0x3FFFFFFF)) * a[None, :]
-        hi = ((h >> np_.uint64(30)) * a[None, :]) % prime
-        mixed = ((hi << np_.uint64(30)) % prime + lo + b[None, :]) % prime
-        return mixed.min(axis=0).astype(np_.int64)
+        lengths = np_.fromiter((len(ws) for ws in sets), dtype=np_.int64, count=len(sets))
+        flat = np_.concatenate([np_.asarray(ws, dtype=object) for ws in sets])
+        h = pd_.util.hash_array(flat)[:, None]
+        with np_.errstate(over="ignore"):
+            mixed = (h * a[None, :] + b[None, :]) >> shift
+        starts = np_.concatenate(([0], np_.cumsum(lengths)[:-1]))
+        return list(np_.minimum.reduceat(mixed, starts, axis=0).astype(np_.int64))
 
     @F.pandas_udf(ArrayType(LongType()))
     def signatures(word_sets: pd.Series) -> pd.Series:
-        return word_sets.map(signature)
+        out, chunk, words = [], [], 0
+        for ws in word_sets:
+            if chunk and words + len(ws) > chunk_words:
+                out.extend(chunk_signatures(chunk))
+                chunk, words = [], 0
+            chunk.append(ws)
+            words += len(ws)
+        if chunk:
+            out.extend(chunk_signatures(chunk))
+        return pd.Series(out, index=word_sets.index)
 
     return signatures
 
@@ -80,12 +93,13 @@ def near_duplicates(log: DataFrame, threshold: float = 0.8, bands: int = BANDS,
     """``seq_a < seq_b`` with exact Jaccard similarity of their content word sets ``>= threshold``."""
     ensure_checkpoint_dir(log.sparkSession)
     sets = word_sets(log).withColumn("set_id", F.sha2(F.array_join("words", "\u0000"), 256))
-    # Word sets and signatures are used several times below: materialise them
-    # once (reliably, in the shared checkpoint folder) instead of re-reading the log.
-    sets = sets.select("seq", "set_id", "words").checkpoint()
+    # Signatures are computed where the sets already are (no extra exchange),
+    # then identical sets collapse to one row.  Both are used several times
+    # below, so they are materialised once, reliably, in the shared checkpoint
+    # folder instead of re-reading the log.
+    sets = sets.select("seq", "set_id", "words", minhash(bands * rows)(F.col("words")).alias("sig")).checkpoint()
     members = sets.select("seq", "set_id")
-    distinct_sets = sets.groupBy("set_id").agg(F.first("words").alias("words"))
-    signed = distinct_sets.select("set_id", "words", minhash(bands * rows)(F.col("words")).alias("sig")).checkpoint()
+    signed = sets.groupBy("set_id").agg(F.first("words").alias("words"), F.first("sig").alias("sig")).checkpoint()
     distinct_sets = signed.select("set_id", "words")
     keys = signed.select(
         "set_id",
