@@ -39,3 +39,20 @@ def test_topic_reads_prune_store_folders(spark):
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(topic" in plan and "2_topic" in plan
     assert scan.count() == 10
+
+
+def test_directory_append_assigns_new_ids(spark):
+    from pressroom.plans import feeds
+    from pressroom.sources import tables as T
+    from tests.conftest import folder
+
+    path = folder("odd")
+    before = {(r.user_id, r.username) for r in T.publishers(spark, path).collect()}
+    handles = [r.publisher_name for r in T.submissions(spark, path).where("user_id IS NULL AND publisher_name IS NOT NULL").collect()]
+    after = [(r.user_id, r.username) for r in feeds.directory_append(spark, path).collect()]
+    added = [row for row in after if row not in before]
+    assert before <= set(after)
+    assert len(after) == len(before) + len(handles)
+    assert sorted(name for _, name in added) == sorted(handles)
+    top = max(uid for uid, _ in before)
+    assert len({uid for uid, _ in added}) == len(added) and all(uid > top for uid, _ in added)
