@@ -61,3 +61,11 @@ def test_deduplicated_log_write_needs_one_shuffle(spark, tables):
     deduplicated = log.repartitionByRange(parts, "topic", "seq").dropDuplicates(["topic", "seq"])
     plan = plan_of(deduplicated)
     assert plan.count("Exchange") == 1
+
+
+def test_top_words_per_category_limits_before_the_shuffle(tables):
+    log, stops, lemmas, _ = tables
+    plan = plan_of(text.top_words_per_category(log, stops, lemmas))
+    exchange = plan.index("Exchange hashpartitioning(category")
+    partial = plan.index("row_number(), 5, Partial")
+    assert partial > exchange  # the partial limit sits below (before) the shuffle by category
