@@ -136,3 +136,25 @@ def test_decoder_keeps_records_arriving_out_of_order(spark):
                                available_now=True, max_files_per_trigger=1).awaitTermination()
     got = spark.read.parquet(f"{base}/articles").select(*records.ARTICLE_COLUMNS)
     assert rows(got) == rows(console.decode_articles(spark, folder("odd")))
+
+
+def test_upload_publisher_restart_equals_batch(spark):
+    base = tempfile.mkdtemp(prefix="stream-uploads-")
+    source = os.path.join(base, "uploads")
+    files = T.upload_files(spark, folder("odd")).orderBy("received_at")
+    # Made-up arrival batches for the test: the upload table split in three.
+    parts = files.randomSplit([1.0, 1.0, 1.0], seed=5)
+    parts[0].coalesce(1).write.mode("append").parquet(source)
+    parts[1].coalesce(1).write.mode("append").parquet(source)
+    for q in jobs.start_upload_publisher(spark, source, f"{base}/log", f"{base}/quarantine", f"{base}/ck",
+                                         available_now=True, max_files_per_trigger=1):
+        q.awaitTermination()
+    parts[2].coalesce(1).write.mode("append").parquet(source)
+    for q in jobs.start_upload_publisher(spark, source, f"{base}/log", f"{base}/quarantine", f"{base}/ck",
+                                         available_now=True, max_files_per_trigger=1):
+        q.awaitTermination()
+    got = spark.read.parquet(f"{base}/log").select("path", "pos", "topic", F.to_json(F.parse_json("value")))
+    want = ingest.publish_uploads(spark, folder("odd")).select("path", "pos", "topic", F.to_json(F.parse_json("value")))
+    assert rows(got) == rows(want)
+    rejected = {r.path for r in spark.read.parquet(f"{base}/quarantine").collect()}
+    assert rejected == {r.path for r in ingest.upload_rejects(spark, folder("odd")).collect()}
