@@ -163,3 +163,31 @@ def arrival_delay_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.col("_q")[0].alias("p50_delay_seconds"), F.col("_q")[1].alias("p95_delay_seconds"),
         F.col("_q")[2].alias("p99_delay_seconds"), "max_delay_seconds",
     )
+
+
+COVERAGE_STATUSES = ("exact", "variant", "other", "missing")
+
+
+def category_coverage(log: DataFrame, names: DataFrame) -> DataFrame:
+    """Valid records by how their category matches the vocabulary: ``status, n`` (all four statuses).
+
+    ``exact``: a vocabulary name; ``variant``: a name after trimming white space
+    and lower-casing; ``other``: any other value; ``missing``: NULL.  Counting
+    happens per distinct category value first, so the join with the
+    vocabulary runs on distinct values, not on records.
+    """
+    fields = R.nullable_fields(log, ("category",), keep=())
+    counts = fields.groupBy("category").agg(F.count("*").alias("n"))
+    exact = names.select(F.col("name").alias("category"), F.lit(True).alias("_exact"))
+    folded = names.select(F.lower("name").alias("_k")).distinct().withColumn("_variant", F.lit(True))
+    normal = F.lower(F.regexp_replace(F.col("category"), _EDGE_SPACE, ""))
+    tagged = counts.join(exact, "category", "left").withColumn("_k", normal).join(folded, "_k", "left")
+    status = (
+        F.when(F.col("category").isNull(), "missing")
+        .when(F.col("_exact"), "exact")
+        .when(F.col("_variant"), "variant")
+        .otherwise("other")
+    )
+    per_status = tagged.groupBy(status.alias("status")).agg(F.sum("n").alias("n"))
+    axis = log.sparkSession.createDataFrame([(s,) for s in COVERAGE_STATUSES], "status STRING")
+    return axis.join(per_status, "status", "left").select("status", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))

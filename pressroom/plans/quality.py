@@ -49,6 +49,11 @@ def approx_distinct_authors(spark: SparkSession, folder: str) -> DataFrame:
     return quality.approx_distinct_authors(T.article_log(spark, folder))
 
 
+def category_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the feed the category filters can reach: records by category match status."""
+    return quality.category_coverage(T.article_log(spark, folder), T.category_names(spark, folder))
+
+
 def arrival_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Producer lag per topic: how long after its stamp the log accepted each record."""
     return quality.arrival_delay_quantiles(T.article_log(spark, folder))
@@ -126,3 +131,15 @@ PUBLISHER_ACTIVITY_SQL = with_ctes(RECORDS) + """
 SELECT TRY_CAST(regexp_extract(t.topic, '^(-?[0-9]+)_topic$', 1) AS BIGINT) AS account_id, p.username,
        t.n_records, t.n_valid, t.first_log_time, t.last_log_time
 FROM t LEFT JOIN publishers p ON p.user_id = TRY_CAST(regexp_extract(t.topic, '^(-?[0-9]+)_topic$', 1) AS BIGINT)"""
+
+CATEGORY_COVERAGE_SQL = with_ctes(RECORDS, VALID) + f"""
+, c AS (SELECT {nullable('category')} AS category FROM valid),
+tagged AS (
+  SELECT CASE WHEN category IS NULL THEN 'missing'
+              WHEN category IN (SELECT name FROM category_names) THEN 'exact'
+              WHEN lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) IN (SELECT lower(name) FROM category_names)
+                THEN 'variant'
+              ELSE 'other' END AS status
+  FROM c),
+axis AS (SELECT * FROM (VALUES ('exact'), ('variant'), ('other'), ('missing')) v(status))
+SELECT a.status, (SELECT count(*) FROM tagged t WHERE t.status = a.status) AS n FROM axis a"""

@@ -17,6 +17,7 @@ CASES = {
     "json_infer": (quality.json_infer, quality.JSON_INFER_SQL),
     "daily_category_trend": (quality.daily_category_trend, quality.DAILY_CATEGORY_TREND_SQL),
     "publisher_activity": (quality.publisher_activity, quality.PUBLISHER_ACTIVITY_SQL),
+    "category_coverage": (quality.category_coverage, quality.CATEGORY_COVERAGE_SQL),
 }
 
 
