@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 from pressroom.functions import json as J
 
-FieldRule = Callable[[Column, str], Column]
-
 _DOC = "_doc"
 _VALID = "_valid"
 _REASON = "_reason"
