@@ -225,12 +225,14 @@ def duplicate_submissions(posts: DataFrame, window_seconds: int = 60) -> DataFra
     ordered by time and id, a gap over the limit starts a new chain, and every
     later post of a chain points at the chain's first post.
 
-    The scan is two-level so that a flood of identical posts never lands in
-    one task: chains are found inside blocks of ``window_seconds`` of each
-    group (work bounded by the posting rate), and one summary row per block
-    (first and last time, number of chains, start of the last chain) is then
-    scanned per group to carry chains across blocks (work bounded by the
-    group's active time, not its number of posts).
+    Time is cut into blocks as wide as the limit, so two posts of one block are
+    always less than the limit apart and a block holds at most one chain
+    start: its first post, unless the block continues the chain of the
+    previous non-empty block.  The job therefore needs only per-block
+    aggregates (partial, map-side: a flood of identical posts is reduced
+    before any shuffle), one scan over the block summaries of each group -
+    bounded by the group's active time, not its number of posts - and a join
+    of the posts with their block's outcome.
     """
     from pyspark.sql import Window
 
@@ -240,27 +242,16 @@ def duplicate_submissions(posts: DataFrame, window_seconds: int = 60) -> DataFra
     micros = F.timestamp_diff("MICROSECOND", epoch, F.col("submitted_at"))
     timed = posts.select(group, "sub_id", micros.alias("_us")).withColumn("_block", F.floor(F.col("_us") / width))
 
-    in_block = Window.partitionBy("_group", "_block").orderBy("_us", "sub_id")
-    gap = F.col("_us") - F.lag("_us").over(in_block)
-    local = timed.withColumn("_start", (gap.isNull() | (gap > width)).cast("int"))
-    local = local.withColumn("_chain", F.sum("_start").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
-    chain_window = Window.partitionBy("_group", "_block", "_chain").orderBy("_us", "sub_id")
-    local = local.withColumn("_chain_first", F.first("sub_id").over(chain_window))
-
-    blocks = local.groupBy("_group", "_block").agg(
-        F.min("_us").alias("_first_us"), F.max("_us").alias("_last_us"), F.max("_chain").alias("_chains"),
+    blocks = timed.groupBy("_group", "_block").agg(
+        F.min("_us").alias("_first_us"), F.max("_us").alias("_last_us"),
         F.min_by("sub_id", F.struct("_us", "sub_id")).alias("_first_id"),
-        F.max_by("_chain_first", F.struct("_us", "sub_id")).alias("_last_chain_first"),
     )
     across = Window.partitionBy("_group").orderBy("_block")
     continued = F.coalesce(F.col("_first_us") - F.lag("_last_us").over(across) <= width, F.lit(False))
     blocks = blocks.withColumn("_continued", continued)
-    anchor = F.when(F.col("_chains") > 1, F.col("_last_chain_first")).when(~F.col("_continued"), F.col("_first_id"))
-    blocks = blocks.withColumn("_open", F.last(anchor, ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, 0)))
-    blocks = blocks.withColumn("_carried", F.when(F.col("_continued"), F.lag("_open").over(across)))
-
-    joined = local.join(blocks.select("_group", "_block", "_continued", "_carried"), ["_group", "_block"])
-    first_chain_carried = (F.col("_chain") == 1) & F.col("_continued")
-    first = F.when(first_chain_carried, F.col("_carried")).otherwise(F.col("_chain_first"))
-    starts_chain = (F.col("_start") == 1) & ~first_chain_carried
-    return joined.where(~starts_chain).select("sub_id", first.alias("first_sub_id"))
+    starts = F.when(~F.col("_continued"), F.col("_first_id"))
+    blocks = blocks.withColumn("_chain_first", F.last(starts, ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, 0)))
+
+    joined = timed.join(blocks.select("_group", "_block", "_first_id", "_continued", "_chain_first"), ["_group", "_block"])
+    is_chain_start = (F.col("sub_id") == F.col("_first_id")) & ~F.col("_continued")
+    return joined.where(~is_chain_start).select("sub_id", F.col("_chain_first").alias("first_sub_id"))

@@ -188,3 +188,40 @@ def test_explicit_body_formats(spark):
     arrays = ingest.stamped_uploads(files.where("path = 'array'"), ingest.ARRAY).collect()
     assert len(arrays) == 3
     assert ingest.upload_objects(files.where("path = 'lines'")).count() == 0
+
+
+def _python_double_submits(rows, window=60):
+    """Chains of equal posts with gaps of at most ``window`` seconds: {sub_id: first_sub_id} for non-first posts."""
+    groups = {}
+    for sub_id, user_id, at, title in rows:
+        groups.setdefault((user_id, title), []).append((at, sub_id))
+    out = {}
+    for posts in groups.values():
+        posts.sort()
+        first, previous = None, None
+        for at, sub_id in posts:
+            if previous is None or (at - previous).total_seconds() > window:
+                first = sub_id
+            else:
+                out[sub_id] = first
+            previous = at
+    return out
+
+
+def test_double_submits_match_python_on_random_posts(spark):
+    import random
+    from datetime import timedelta
+
+    rng = random.Random(3)
+    base = datetime.datetime(2024, 5, 1, 10, 0, 0)
+    rows = []
+    for sub_id in range(400):
+        # Made-up posts: few accounts and titles, times on whole and half seconds so ties and exact 60 s gaps occur.
+        at = base + timedelta(seconds=rng.choice([0, 30, 60, 90, 120, 181, 240, 300, 301, 360, 500, 560, 620]) + rng.choice([0, 0.5]))
+        rows.append((sub_id, rng.choice([1, 2, None]), at, rng.choice(["A", "B", None])))
+    posts = spark.createDataFrame(
+        [(sid, uid, at, title, "C", "Sports", "Ann", None, None) for sid, uid, at, title in rows],
+        "sub_id BIGINT, user_id BIGINT, submitted_at TIMESTAMP_NTZ, title STRING, content STRING, category STRING, "
+        "publisher_name STRING, client_news_id BIGINT, client_date_time STRING")
+    got = {r.sub_id: r.first_sub_id for r in ingest.duplicate_submissions(posts).collect()}
+    assert got == _python_double_submits(rows)
