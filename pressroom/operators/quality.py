@@ -51,7 +51,7 @@ def exact_duplicate_articles(log: DataFrame) -> DataFrame:
 
 def late_arrivals(log: DataFrame, max_delay_seconds: int = 3600) -> DataFrame:
     """Valid records accepted more than ``max_delay_seconds`` after their stamped time."""
-    fields = R.valid_fields(log, {"_stamp": lambda d: J.string_or_null(d, "date_time")}, keep=("topic", "log_time"))
+    fields = R.valid_fields(log, {"_stamp": (R.STRING, "date_time")}, keep=("topic", "log_time"))
     timed = fields.select("seq", "topic", "log_time", parse_stamp(F.col("_stamp")).alias("event_time")).where(
         F.col("event_time").isNotNull()
     )
@@ -141,7 +141,7 @@ def approx_distinct_authors(log: DataFrame, lg_config_k: int = 14) -> DataFrame:
 
 def arrival_delays(log: DataFrame) -> DataFrame:
     """Valid records with a well-formed stamp: ``seq, topic, delay_seconds`` (log time minus stamped time)."""
-    fields = R.valid_fields(log, {"_stamp": lambda d: J.string_or_null(d, "date_time")}, keep=("topic", "log_time"))
+    fields = R.valid_fields(log, {"_stamp": (R.STRING, "date_time")}, keep=("topic", "log_time"))
     timed = fields.select("seq", "topic", "log_time", parse_stamp(F.col("_stamp")).alias("event_time"))
     delay = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("log_time")) / F.lit(1_000_000.0)
     return timed.where(F.col("event_time").isNotNull()).select("seq", "topic", delay.alias("delay_seconds"))

@@ -24,6 +24,28 @@ _DOC = "_doc"
 _VALID = "_valid"
 _REASON = "_reason"
 
+# Named field rules: (kind, field).  A decoded table stores each rule's result
+# in a column named "<kind>__<field>", so it can stand in for the log.
+NULLABLE = "nullable"  # a JSON string as is, other values as JSON text, null/absent as NULL
+STRING = "string"  # a JSON string, else NULL
+TEXT = "text"  # a JSON string, else ''
+INTEGER = "integer"  # a JSON integer without fraction or exponent, else -1
+
+_RULES = {
+    NULLABLE: J.nullable_text,
+    STRING: J.string_or_null,
+    TEXT: J.text_or_empty,
+    INTEGER: lambda doc, name: J.integer_or_default(doc, name, -1),
+}
+
+
+def rule_column(rule: tuple[str, str]) -> str:
+    return f"{rule[0]}__{rule[1]}"
+
+
+def _is_decoded(df: DataFrame) -> bool:
+    return "value" not in df.columns and _DOC not in df.columns and any("__" in c for c in df.columns)
+
 ARTICLE_COLUMNS = (
     "seq", "topic", "news_id", "title", "content", "category", "publisher_name", "publisher_id", "date_time",
 )
@@ -56,6 +78,25 @@ def documents(log: DataFrame, keep: tuple[str, ...] = ("topic", "log_time")) ->
     return parsed.where(F.col(_DOC).isNotNull()).select("seq", *keep, _DOC)
 
 
+ANALYSIS_RULES = (
+    *[(NULLABLE, f) for f in ("title", "content", "publisher_name", "category", "news_id", "date_time")],
+    (STRING, "content"), (STRING, "date_time"),
+)
+
+
+def analysis_table(log: DataFrame, path: str, rules: tuple = ANALYSIS_RULES,
+                   keep: tuple[str, ...] = ("topic", "log_time")) -> DataFrame:
+    """Decode the valid records once into a columnar table at ``path`` and read it back.
+
+    One column per named rule (``<kind>__<field>``).  Every decoder in this
+    module accepts the result in place of the log, and a job then reads only
+    the columns it needs (Parquet column pruning) instead of parsing JSON.
+    """
+    fields = {rule_column(r): r for r in rules}
+    valid_fields(log, fields, keep).write.parquet(path)
+    return log.sparkSession.read.parquet(path)
+
+
 def _is_documents(df: DataFrame) -> bool:
     return _DOC in df.columns and "value" not in df.columns
 
@@ -64,21 +105,36 @@ def _once_per_seq(df: DataFrame, deduplicate: bool) -> DataFrame:
     return df.dropDuplicates(["seq"]) if deduplicate else df
 
 
+def _rule_expr(doc: Column, rule) -> Column:
+    if isinstance(rule, tuple):
+        kind, field = rule
+        return _RULES[kind](doc, field)
+    return rule(doc)
+
+
 def valid_fields(
     log: DataFrame,
-    fields: Mapping[str, Column | Callable[[Column], Column]],
+    fields: Mapping[str, tuple[str, str] | Callable[[Column], Column]],
     keep: tuple[str, ...] = ("topic",),
     deduplicate: bool = True,
 ) -> DataFrame:
     """Valid records, one per ``seq``: ``seq``, the ``keep`` log columns and the decoded ``fields``.
 
-    ``fields`` maps an output name to a function of the record's VARIANT document.
-    Fields are extracted before copies are removed, so only they are shuffled.
-    Pass ``deduplicate=False`` for input that is already one row per ``seq``
-    (a de-duplicated stream).
+    ``fields`` maps an output name to a named rule ``(kind, field)`` or to a
+    function of the record's VARIANT document.  Fields are extracted before
+    copies are removed, so only they are shuffled.  Pass ``deduplicate=False``
+    for input that is already one row per ``seq`` (a de-duplicated stream).
+
+    ``log`` may also be a frame of :func:`documents` (parsed once) or a decoded
+    table of :func:`analysis_table`, whose columns serve named rules directly.
     """
+    if _is_decoded(log):
+        missing = [n for n, r in fields.items() if not isinstance(r, tuple) or rule_column(r) not in log.columns]
+        if missing:
+            raise ValueError(f"the decoded table has no column for {', '.join(missing)}")
+        return log.select("seq", *keep, *[F.col(rule_column(r)).alias(n) for n, r in fields.items()])
     doc = F.col(_DOC)
-    exprs = [(fn(doc) if callable(fn) else fn).alias(name) for name, fn in fields.items()]
+    exprs = [_rule_expr(doc, rule).alias(name) for name, rule in fields.items()]
     if _is_documents(log):
         return log.select("seq", *keep, *exprs)
     parsed = _with_document(log, keep)
@@ -90,17 +146,12 @@ def nullable_fields(
     log: DataFrame, names: tuple[str, ...], keep: tuple[str, ...] = ("topic",), deduplicate: bool = True
 ) -> DataFrame:
     """Valid records with text fields decoded nullably (JSON text for non-strings, NULL when absent)."""
-    return valid_fields(log, {n: (lambda d, n=n: J.nullable_text(d, n)) for n in names}, keep, deduplicate)
+    return valid_fields(log, {n: (NULLABLE, n) for n in names}, keep, deduplicate)
 
 
 def decoded_articles(log: DataFrame, keep: tuple[str, ...] = ("topic",), deduplicate: bool = True) -> DataFrame:
     """Valid records with the seven article fields decoded with defaults ('' and -1)."""
-    fields: dict[str, Callable[[Column], Column]] = {}
-    for name in J.ARTICLE_FIELDS:
-        if name == "publisher_id":
-            fields[name] = lambda d: J.integer_or_default(d, "publisher_id", -1)
-        else:
-            fields[name] = lambda d, n=name: J.text_or_empty(d, n)
+    fields = {name: ((INTEGER if name == "publisher_id" else TEXT), name) for name in J.ARTICLE_FIELDS}
     return valid_fields(log, fields, keep, deduplicate).select("seq", *keep, *J.ARTICLE_FIELDS)
 
 
