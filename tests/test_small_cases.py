@@ -196,3 +196,15 @@ def test_merged_schema_names_every_key(log):
 
     schema = quality.merged_schema(log).first().schema
     assert schema.startswith("OBJECT<") and all(k in schema for k in ("title", "content", "publisher_id"))
+
+
+def test_analysis_table_stands_in_for_the_log(spark, log, dictionaries):
+    import tempfile
+
+    stops, lemmas, lexicon = dictionaries
+    table = records.analysis_table(log, tempfile.mkdtemp(prefix="analysis-") + "/t")
+    assert sorted(stats.category_counts(table).collect()) == sorted(stats.category_counts(log).collect())
+    assert sorted(sentiment.sentiment_scores(table, lexicon).collect()) == sorted(sentiment.sentiment_scores(log, lexicon).collect())
+    assert sorted(text.text_summaries(table, stops, lemmas).collect()) == sorted(text.text_summaries(log, stops, lemmas).collect())
+    with pytest.raises(ValueError):
+        records.article_table(table)
