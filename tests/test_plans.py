@@ -69,3 +69,11 @@ def test_top_words_per_category_limits_before_the_shuffle(tables):
     exchange = plan.index("Exchange hashpartitioning(category")
     partial = plan.index("row_number(), 5, Partial")
     assert partial > exchange  # the partial limit sits below (before) the shuffle by category
+
+
+def test_inputs_are_spread_only_when_they_have_too_few_splits(spark):
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(100).coalesce(1)
+    many = spark.range(100).repartition(cores * 2)
+    assert T.spread_by_key(few, "id").rdd.getNumPartitions() == cores
+    assert T.spread_by_key(many, "id").rdd.getNumPartitions() == cores * 2
