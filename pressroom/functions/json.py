@@ -1,10 +1,10 @@
 """Decoding article JSON with Spark's VARIANT type.
 
 A log value is *valid* when it is exactly one JSON object whose top-level keys
-are distinct.  Parsing ``[`` + value + ``]`` and requiring an array of one
-element rejects trailing content after the first document, which a bare parse
-would silently ignore.  Duplicate keys make the parse fail; ``json_object_keys``
-then tells a duplicate-key object apart from text that is not JSON at all.
+are distinct.  The value is parsed as the first element of an array that a mark
+closes, which rejects content after the first document; a bare parse would silently
+ignore it.  Duplicate keys make the parse fail; a second, tolerant parse then tells a
+duplicate-key object apart from text that is not JSON at all.
 
 Fields decode in two ways:
 
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MALFORMED = "malformed"
 NOT_OBJECT = "not_object"
@@ -32,9 +33,25 @@ def _as_column(c: Column | str) -> Column:
 
 
 def single_value_array(value: Column | str) -> Column:
-    """``array<variant>`` holding the JSON values of ``value``; NULL if it is not JSON."""
-    wrapped = F.concat(F.lit("["), _as_column(value), F.lit("]"))
-    return F.try_variant_get(F.try_parse_json(wrapped), "$", "array<variant>")
+    """``array<variant>`` holding the one JSON value that ``value`` consists of; NULL if it is anything else.
+
+    The parser stops at the end of the first document.  A closing element with the
+    text's own hash shows that it got there only at the end of the text.
+    """
+    value = _as_column(value)
+    mark = F.xxhash64(value)
+    wrapped = F.concat(F.lit("["), value, F.lit(","), mark.cast("string"), F.lit("]"))
+    values = F.try_variant_get(F.try_parse_json(wrapped), "$", "array<variant>")
+    end = F.struct(F.size(values).alias("n"), F.try_variant_get(F.get(values, 1), "$", "bigint").alias("mark"))
+    return F.when(end == F.struct(F.lit(2).alias("n"), mark.alias("mark")), F.slice(values, 1, 1))
+
+
+def is_json(value: Column | str) -> Column:
+    """Whether ``value`` is one JSON value, repeated keys allowed."""
+    value = _as_column(value)
+    mark = F.xxhash64(value).cast("string")
+    values = F.from_json(F.concat(F.lit("["), value, F.lit(","), mark, F.lit("]")), "array<string>")
+    return F.coalesce((F.size(values) == 2) & (F.get(values, 1) == mark), F.lit(False))
 
 
 def document(values: Column) -> Column:
@@ -53,7 +70,9 @@ def reject_reason(value: Column | str, values: Column) -> Column:
     return (
         F.when(is_single & F.schema_of_variant(first).startswith("OBJECT"), F.lit(None).cast("string"))
         .when(is_single, F.lit(NOT_OBJECT))
-        .when(values.isNull() & has_duplicates, F.lit(DUPLICATE_KEY))
+        .when(~is_json(value), F.lit(MALFORMED))
+        .when(~F.startswith(F.ltrim(value), F.lit("{")), F.lit(NOT_OBJECT))
+        .when(has_duplicates, F.lit(DUPLICATE_KEY))
         .otherwise(F.lit(MALFORMED))
     )
 
@@ -62,14 +81,17 @@ def _field(doc: Column, name: str) -> Column:
     return F.variant_get(doc, f"$.{name}", "variant")
 
 
-def nullable_text(doc: Column, name: str) -> Column:
-    """Field ``name`` as text: JSON strings as is, other values as JSON text, null/absent as NULL."""
+def nullable_text(doc: Column, name: str, value: Column | None = None) -> Column:
+    """Field ``name`` as text: JSON strings as is, other values as JSON text, null/absent as NULL.
+
+    With the record's own text as ``value``, other values keep their digits and key order.
+    """
     x = _field(doc, name)
     kind = F.schema_of_variant(x)
     return (
         F.when(kind == "STRING", F.variant_get(x, "$", "string"))
         .when(x.isNull() | (kind == "VOID"), F.lit(None).cast("string"))
-        .otherwise(F.to_json(x))
+        .otherwise(F.to_json(x) if value is None else F.from_json(value, StructType().add(name, "string"))[name])
     )
 
 

@@ -55,7 +55,21 @@ def framed_text(body: Column, body_format: str = OBJECTS) -> Column:
 
 
 def _objects(framed: Column) -> Column:
-    return F.try_variant_get(F.try_parse_json(framed), "$", "array<variant>")
+    """The objects of a framed body (``array<variant>``); NULL if it is not one array of objects.
+
+    The array is split into the texts of its objects first, so only a single
+    object has to fit into a VARIANT.  An added last object with the text's hash
+    shows that the array ends where the text does.
+    """
+    mark = F.xxhash64(framed).cast("string")
+    marked = F.regexp_replace(framed, F.lit(r"\]\s*\z"), F.concat(F.lit(',{"end":"'), mark, F.lit('"}]')))
+    as_maps = F.from_json(marked, "array<map<string,string>>")
+    ends = F.coalesce(F.try_element_at(F.get(as_maps, F.size(as_maps) - 1), F.lit("end")) == mark, F.lit(False))
+    all_objects = F.forall(as_maps, lambda o: o.isNotNull())
+    texts = F.from_json(marked, "array<string>")
+    objects = F.transform(F.slice(texts, 1, F.size(texts) - 1), lambda o: F.try_parse_json(o))
+    none = F.array().cast("array<variant>")
+    return F.when(framed.rlike(r"\A\s*\[\s*\]\s*\z"), none).when(ends & all_objects, objects)
 
 
 def frame_uploads(files: DataFrame, body_format: str = OBJECTS) -> DataFrame:

@@ -132,10 +132,11 @@ def publisher_activity(log: DataFrame, directory: DataFrame) -> DataFrame:
 def approx_distinct_authors(log: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct bylines per category with mergeable HLL sketches (relative error about 0.8%)."""
     fields = R.nullable_fields(log, ("category", "publisher_name"), keep=())
+    byline = F.concat(F.lit("="), F.col("publisher_name"))  # the sketch leaves out empty strings
     return (
         fields.where(F.col("category").isNotNull())
         .groupBy("category")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("publisher_name", lg_config_k)).cast("double").alias("approx_authors"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(byline, lg_config_k)).cast("double").alias("approx_authors"))
     )
 
 

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pressroom.functions import json as J
 
 _DOC = "_doc"
+_RAW = "_raw"  # the record's text, for fields that are not strings
 _VALID = "_valid"
-_REASON = "_reason"
 
 # Named field rules: (kind, field).  A decoded table stores each rule's result
 # in a column named "<kind>__<field>", so it can stand in for the log.
@@ -63,7 +63,7 @@ def log_records(log: DataFrame, *columns: str) -> DataFrame:
 def _with_document(log: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     values = J.single_value_array("value")
     return log.select("seq", *keep, "value", values.alias("_values")).select(
-        "seq", *keep, J.document(F.col("_values")).alias(_DOC), J.reject_reason(F.col("value"), F.col("_values")).alias(_REASON)
+        "seq", *keep, J.document(F.col("_values")).alias(_DOC), F.col("value").alias(_RAW)
     )
 
 
@@ -75,7 +75,7 @@ def documents(log: DataFrame, keep: tuple[str, ...] = ("topic", "log_time")) ->
     several jobs share one parse, as the analysis report does.
     """
     parsed = _with_document(log_records(log, "seq", *keep, "value"), keep)
-    return parsed.where(F.col(_DOC).isNotNull()).select("seq", *keep, _DOC)
+    return parsed.where(F.col(_DOC).isNotNull()).select("seq", *keep, _DOC, _RAW)
 
 
 ANALYSIS_RULES = (
@@ -108,6 +108,8 @@ def _once_per_seq(df: DataFrame, deduplicate: bool) -> DataFrame:
 def _rule_expr(doc: Column, rule) -> Column:
     if isinstance(rule, tuple):
         kind, field = rule
+        if kind == NULLABLE:
+            return J.nullable_text(doc, field, F.col(_RAW))
         return _RULES[kind](doc, field)
     return rule(doc)
 
