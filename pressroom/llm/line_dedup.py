@@ -32,6 +32,8 @@ from pressroom.llm.common import columns_of, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+#: Tables of line hashes are broadcast up to so many rows of 32 bytes at most; beyond, both sides are shuffled.
+BROADCAST_ROWS = 500_000
 #: Counters of the frequency table.
 COUNTERS = 1 << 16
 
@@ -48,6 +50,11 @@ def shingles(words: Column) -> Column:
     return F.array_distinct(hashed)
 
 
+def _small(df: DataFrame) -> DataFrame:
+    """A stored table, broadcast if it is small, so that the lines it is joined with stay where they are."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def _counter(shingle: Column) -> Column:
     return shingle.bitwiseAND(COUNTERS - 1)
 
@@ -81,7 +88,9 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         .distinct()
     )
     candidates = stored(candidates, "line-candidates")
-    sets = lambda name: lines.select(F.col("line").alias(name), F.col("shingles").alias(f"of_{name}"))
+    named = stored(candidates.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "line-candidates")
+    involved = lines.join(_small(named), "line").select("line", "shingles")
+    sets = lambda name: involved.toDF(name, f"of_{name}")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     jaccard = shared / (F.size("of_a") + F.size("of_b") - shared)
     return candidates.join(sets("a"), "a").join(sets("b"), "b").where(jaccard >= similarity - 1e-9).select("a", "b")
@@ -95,18 +104,14 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     long_enough = words.where(F.size("words") >= SHINGLE_WORDS)
     lines = stored(long_enough.select("doc_id", "at", "line", shingles(F.col("words")).alias("shingles")), "lines")
     place = F.struct("doc_id", "at")
-    copied = lines.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-    distinct = (
-        lines.join(copied, "line", "left")
-        .where(F.col("first").isNull() | (F.col("first") == place))
-        .select("line", "shingles", place.alias("first"))
-        .dropDuplicates(["line"])
-    )
-    pairs = similar_lines(distinct.select("line", "shingles"), similarity)
-    both = pairs.union(pairs.select("b", "a")).toDF("line", "other")
-    firsts = lines.groupBy(F.col("line").alias("other")).agg(F.min(place).alias("first"))
+    copies = lines.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    copied = _small(stored(copies.select("line", "first"), "copied-lines"))
+    distinct = lines.join(copied, "line", "left").where(F.col("first").isNull() | (F.col("first") == place))
+    pairs = stored(similar_lines(distinct.select("line", "shingles"), similarity), "similar-lines")
+    both = _small(stored(pairs.union(pairs.select("b", "a")).toDF("line", "other"), "similar-lines"))
+    firsts = distinct.select(F.col("line").alias("other"), place.alias("first"))
     matched = both.join(firsts, "other").select("line", "first")
-    earliest = matched.union(copied.select("line", "first")).groupBy("line").agg(F.min("first").alias("first"))
+    earliest = matched.union(copied).groupBy("line").agg(F.min("first").alias("first"))
     return (
         lines.select("doc_id", "at", "line")
         .join(earliest, "line")
