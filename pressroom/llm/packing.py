@@ -2,8 +2,9 @@
 
 Documents are tokenised once and cut into windows of the sequence length.  Full
 windows are sequences already; the shorter rest of each document is packed.
-Rests are range-partitioned by their rarest token, so texts about the same thing
-meet, and every task packs them shard by shard.  A shard holds a BM25 inverted
+Rests are range-partitioned by their highest token id, which byte-pair vocabularies
+give to the rarest token, so texts about the same thing meet, and every task packs
+them shard by shard.  A shard holds a BM25 inverted
 index of its rests: the longest unused one seeds a sequence, the index ranks the
 unused rests by their score for the seed's tokens, and they fill the window in
 this order.  The last one is cut where the window ends, and what is left of it
@@ -25,6 +26,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -37,7 +39,7 @@ VOCABULARY = "word_bpe_49k.json"
 #: Tokens of the rests that one inverted index covers.
 SHARD_TOKENS = 1 << 20
 #: Words whose ids a worker remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 TEXTS_AT_ONCE = 250
 #: BM25: saturation of repeated tokens, and weight of a text's length.
 K1, B = 1.2, 0.75
@@ -48,6 +50,29 @@ PIECE_SCHEMA = (
 )
 
 
+def byte_of_letter() -> dict[str, int]:
+    """Byte-level vocabularies write printable bytes as themselves and the others as letters from U+0100 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def word_encoding(vocabulary: dict[str, int]) -> tiktoken.Encoding:
+    """The same merges for plain words, each with a zero byte behind it that stands for the end of the word.
+
+    Ids of this vocabulary are in the order of its merges, as ranks have to be.
+    """
+    letters = byte_of_letter()
+    ranks = {
+        bytes(letters[c] for c in token.removesuffix("</w>")) + b"\0" * token.endswith("</w>"): i
+        for token, i in vocabulary.items()
+        if not token.startswith("<|") and not token.startswith("Ā")
+    }
+    return tiktoken.Encoding(
+        "words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks | {b"\0": vocabulary["Ā"]}, special_tokens={}
+    )
+
+
 class WordIds(dict):
     """Token ids, as packed 32-bit numbers, of words between blanks.
 
@@ -58,19 +83,19 @@ class WordIds(dict):
     a token that ends a word.
     """
 
-    plain = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|]*)")
+    #: Letters, then ASCII punctuation but for ' and <, which can start something else.
+    plain = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=-@\[-`{-~]*)")
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.words = word_encoding(self.tokenizer.get_vocab())
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
-
     def __missing__(self, word: str) -> bytes:
-        self[word] = ids = self._ids(word).tobytes()
-        return ids
+        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        self[word] = packed = np.array(ids, dtype="<u4").tobytes()
+        return packed
 
     def learn(self, words: set[str]) -> None:
         """Make sure that all ``words`` are known."""
@@ -78,7 +103,7 @@ class WordIds(dict):
             self.clear()
         split = [(word, m[1].lower(), m[2]) for word in words - self.keys() if (m := self.plain.fullmatch(word))]
         if new := list({stem for _, stem, _ in split} - self.keys()):
-            ids = self._ids(" ".join(new))
+            ids = np.array(self.words.encode_ordinary("\0".join(new) + "\0"), dtype="<u4")
             ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
             packed = ids.tobytes()
             self.update(zip(new, map(packed.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist()))))
@@ -97,7 +122,7 @@ def word_ids(path: str) -> WordIds:
 
 
 def tokenised(documents: DataFrame, path: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Documents as windows ``doc_id, start, length, ids, ids_crc32, doc_tokens, rarest``, stored.
+    """Documents as windows ``doc_id, start, length, ids, ids_crc32, doc_tokens``, stored.
 
     Each task adds one row without a document: for every token, the number of
     its documents that have it, in ``ids``.
@@ -187,10 +212,6 @@ def pack(documents: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUE
     #: One number for each token of the vocabulary.
     rarity = np.log1p((n_documents - having + 0.5) / (having + 0.5))
 
-    def with_rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            yield rows.assign(rarest=[int(ids[rarity[ids].argmax()]) for ids in rows["ids"]])
-
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
@@ -226,8 +247,7 @@ def pack(documents: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUE
     )
     rests = windows.where((F.col("length") < sequence_tokens) & (F.col("start") >= 0))
     together = (
-        rests.select("doc_id", "start", "ids", "doc_tokens")
-        .mapInPandas(with_rarest, "doc_id LONG, start LONG, ids ARRAY<INT>, doc_tokens LONG, rarest INT")
+        rests.select("doc_id", "start", "ids", "doc_tokens", F.array_max("ids").alias("rarest"))
         .repartitionByRange("rarest", "doc_id", "start")
         .sortWithinPartitions("rarest", "doc_id", "start", "doc_tokens")
     )
