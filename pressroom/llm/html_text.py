@@ -27,16 +27,20 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressroom.llm.common import columns_of
+from pressroom.llm.common import columns_of, stored
 
 #: A host needs this many pages before its template is deduced.
 TEMPLATE_PAGES = 5
 #: Share of a host's pages that a valid class is on.
 TEMPLATE_SHARE = 0.9
 
+#: Templates are broadcast up to so many hosts and keys, so that pages stay where they are; beyond, both are shuffled.
+BROADCAST_KEYS = 1_000_000
+
 #: Elements whose content is never text of the page.
 RAW = ("script", "style", "noscript", "template", "svg", "iframe", "object", "textarea", "title")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -73,6 +77,11 @@ class Token(NamedTuple):
     aside: bool
     in_article: bool
 
+    @property
+    def key(self) -> int:
+        """A hash of path and text, as a signed number."""
+        return xxhash.xxh64_intdigest(f"{self.path}\t{self.text}") - (1 << 63)
+
 
 class _Open(NamedTuple):
     element: str
@@ -136,38 +145,34 @@ def host_of(url: Column) -> Column:
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """``host, template``: the texts in valid classes of each host of ``pages`` (``page_id, host, html``).
-
-    A text is given as its path, a tab and the text itself.
-    """
+    """``host, template``: keys of the texts in valid classes of each host of ``pages`` (``page_id, host, html``)."""
 
     def count_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for at in range(0, len(rows), 500):
                 out = []
                 for page, host, source in rows.iloc[at : at + 500].itertuples(index=False):
-                    counts = Counter((t.path, t.text) for t in page_tokens(source) if not t.aside)
-                    out += [(host, page, path, text, n) for (path, text), n in counts.items()]
-                yield pd.DataFrame(out, columns=["host", "page", "path", "text", "n"])
+                    counts = Counter((t.key, t.text == "") for t in page_tokens(source) if not t.aside)
+                    out += [(host, page, key, element, n) for (key, element), n in counts.items()]
+                yield pd.DataFrame(out, columns=["host", "page", "token", "element", "n"])
 
     numbered = pages.select(F.xxhash64("page_id", "html").alias("page"), "host", "html")
-    tokens = numbered.mapInPandas(count_tokens, "host STRING, page LONG, path STRING, text STRING, n INT")
-    vectors = tokens.groupBy("host", "path", "text").agg(
+    tokens = numbered.mapInPandas(count_tokens, "host STRING, page LONG, token LONG, element BOOLEAN, n INT")
+    vectors = tokens.groupBy("host", "token", "element").agg(
         F.expr("bit_xor(xxhash64(page, n))").alias("vector"), F.count("*").alias("on_pages")
     )
     hosts = pages.groupBy("host").agg(F.count("*").alias("n_pages")).where(F.col("n_pages") >= TEMPLATE_PAGES)
     frequent = vectors.join(hosts, "host").where(F.col("on_pages") >= TEMPLATE_SHARE * F.col("n_pages"))
     classes = frequent.groupBy("host", "vector").agg(
-        F.count_if(F.col("text") == "").alias("elements"),
-        F.collect_list(F.when(F.col("text") != "", F.concat_ws("\t", "path", "text"))).alias("texts"),
+        F.count_if("element").alias("elements"), F.collect_list(F.when(~F.col("element"), F.col("token"))).alias("texts")
     )
     valid = classes.where((F.col("elements") > 0) & (F.size("texts") > 0))
     return valid.groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("template"))
 
 
-def main_text(page: str | None, template: set[str]) -> str:
+def main_text(page: str | None, template: set[int]) -> str:
     """The text in a page's slots, one line for each block; within its article, where it has one."""
-    slots = [t for t in page_tokens(page) if t.text and not t.aside and f"{t.path}\t{t.text}" not in template]
+    slots = [t for t in page_tokens(page) if t.text and not t.aside and t.key not in template]
     if any(t.in_article for t in slots):
         slots = [t for t in slots if t.in_article]
     return "\n".join(t.text for t in slots)
@@ -182,8 +187,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
             yield rows[["page_id", "url"]].assign(text=list(map(main_text, rows["html"], templates)))
 
     pages = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
+    templates = stored(host_templates(pages), "templates")
+    size = templates.agg(F.count("*") + F.coalesce(F.sum(F.size("template")), F.lit(0))).first()[0]
     return (
-        pages.join(host_templates(pages), "host", "left")
+        pages.join(F.broadcast(templates) if size <= BROADCAST_KEYS else templates, "host", "left")
         .select("page_id", "url", "html", "template")
         .mapInPandas(extract, "page_id LONG, url STRING, text STRING")
     )
