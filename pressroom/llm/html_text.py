@@ -10,22 +10,30 @@ the template.  What a page has between the template's tokens are its slots, and
 text is that of the slots outside menus, headers, footers, sidebars, notices,
 adverts, forms and comments.
 
+Only different articles tell a template from a text that is merely repeated, so of
+copies and near copies on a host one page is counted.  Near copies agree in most of
+their minimum hashes of word sequences.  They are found by meeting the first page that
+has a band of these hashes in common, so the pages of a group are never paired.
+
 Vectors are compared by a sum of hashes that tasks add up in parts, so the pages
 of a host are never brought together.
 
 Defined results: a null or empty page has an empty text; a page without a host
-belongs to the host ''; hosts with few pages have no template, and their slots are
-chosen by markup alone; repeated rows are extracted once each.
+belongs to the host ''; hosts with few different articles have no template, and their
+slots are chosen by markup alone; pages that differ in a small part of their text only
+are one article, whatever their addresses; repeated rows are extracted once each.
 """
 
 from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,11 +41,19 @@ from pyspark.sql import functions as F
 
 from pressroom.llm.common import columns_of, stored
 
-#: A host needs this many pages before its template is deduced.
+#: A host needs this many different articles before its template is deduced.
 TEMPLATE_PAGES = 5
-#: Share of a host's pages that a valid class is on.
+#: Share of a host's different articles that a valid class is on.
 TEMPLATE_SHARE = 0.9
 
+#: Near copies are compared by sequences of so many words.
+SHINGLE_WORDS = 4
+#: Pages are compared if one of so many bands of minimum hashes is equal, each of so many hashes.
+BANDS, BAND_HASHES = 12, 3
+#: Near copies differ in at most so many of the 64 last bits of their minimum hashes; with 80 % equal sequences it is about 6.
+COPY_BITS = 12
+_FACTORS = np.random.default_rng(7).integers(1 << 32, size=(64, 1), dtype=np.uint32) | np.uint32(1)
+
 #: Templates are broadcast up to so many hosts and keys, so that pages stay where they are; beyond, both are shuffled.
 BROADCAST_KEYS = 1_000_000
 
@@ -144,24 +160,73 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
 
 
+def main_slots(tokens: list[Token], template: set[int]) -> list[str]:
+    """The texts in a page's slots; within its article, where it has one."""
+    slots = [t for t in tokens if t.text and not t.aside and t.key not in template]
+    if any(t.in_article for t in slots):
+        slots = [t for t in slots if t.in_article]
+    return [t.text for t in slots]
+
+
+def sketch(text: str) -> tuple[int, np.ndarray]:
+    """The last bits of a text's 64 minimum hashes, as a signed number, and its bands."""
+    words = np.fromiter(map(zlib.crc32, text.lower().encode().split() or [b""]), np.uint64)
+    n = max(1, len(words) - SHINGLE_WORDS + 1)
+    shingles = np.zeros(n, dtype=np.uint64)
+    for part in range(min(SHINGLE_WORDS, len(words))):
+        shingles = (shingles ^ words[part : part + n]) * np.uint64(0x9E3779B97F4A7C15)
+        shingles ^= shingles >> np.uint64(32)
+    shingles, least = (shingles >> np.uint64(32)).astype(np.uint32), np.full(64, np.iinfo(np.uint32).max, np.uint32)
+    for at in range(0, n, 1 << 12):
+        least = np.minimum(least, (shingles[at : at + (1 << 12)] * _FACTORS).min(axis=1))
+    mixed = (least ^ (least >> np.uint32(15))) * np.uint32(0x85EBCA6B)
+    bits = np.packbits((mixed >> np.uint32(31)).astype(np.uint8)).view(np.int64)[0]
+    bands = least[: BANDS * BAND_HASHES].reshape(BANDS, BAND_HASHES)
+    return int(bits), np.array([xxhash.xxh64_intdigest(b.tobytes(), i) for i, b in enumerate(bands)], np.uint64).view(np.int64)
+
+
+def different_articles(pages: DataFrame) -> DataFrame:
+    """``pages`` (with ``host, page, row, bits, bands``) without those that nearly copy an earlier one of their host."""
+    banded = pages.select("page", "row", "bits", F.explode("bands").alias("band"), "host").select(
+        F.xxhash64("host", "band").alias("band"), F.struct("page", "row", "bits").alias("capture")
+    )
+    shared = banded.groupBy("band").agg(F.min("capture").alias("first"), F.count("*").alias("n")).where("n > 1")
+    shared = stored(shared.select("band", "first"), "page-bands")
+    if shared.count() <= BROADCAST_KEYS:
+        shared = F.broadcast(shared)
+    near = F.bit_count(F.col("capture.bits").bitwiseXOR(F.col("first.bits"))) <= COPY_BITS
+    copies = banded.join(shared, "band").where((F.col("first.row") != F.col("capture.row")) & near)
+    return pages.join(copies.select("capture.row").distinct(), "row", "left_anti")
+
+
 def host_templates(pages: DataFrame) -> DataFrame:
     """``host, template``: keys of the texts in valid classes of each host of ``pages`` (``page_id, host, html``)."""
 
-    def count_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for at in range(0, len(rows), 500):
                 out = []
                 for page, host, source in rows.iloc[at : at + 500].itertuples(index=False):
-                    counts = Counter((t.key, t.text == "") for t in page_tokens(source) if not t.aside)
-                    out += [(host, page, key, element, n) for (key, element), n in counts.items()]
-                yield pd.DataFrame(out, columns=["host", "page", "token", "element", "n"])
+                    tokens = list(page_tokens(source))
+                    counts = Counter((t.key, t.text == "") for t in tokens if not t.aside)
+                    keys, elements = zip(*counts) if counts else ((), ())
+                    out.append((host, page, *sketch(" ".join(main_slots(tokens, set()))), keys, elements, list(counts.values())))
+                yield pd.DataFrame(out, columns=["host", "page", "bits", "bands", "token", "element", "n"])
 
     numbered = pages.select(F.xxhash64("page_id", "html").alias("page"), "host", "html")
-    tokens = numbered.mapInPandas(count_tokens, "host STRING, page LONG, token LONG, element BOOLEAN, n INT")
+    captures = stored(
+        numbered.mapInPandas(
+            read,
+            "host STRING, page LONG, bits LONG, bands ARRAY<LONG>, token ARRAY<LONG>, element ARRAY<BOOLEAN>, n ARRAY<INT>",
+        ).withColumn("row", F.monotonically_increasing_id()),
+        "page-tokens",
+    )
+    articles = stored(different_articles(captures).select("host", "row", "page", "token", "element", "n"), "articles")
+    tokens = articles.select("host", "page", F.inline(F.arrays_zip("token", "element", "n")))
     vectors = tokens.groupBy("host", "token", "element").agg(
         F.expr("bit_xor(xxhash64(page, n))").alias("vector"), F.count("*").alias("on_pages")
     )
-    hosts = pages.groupBy("host").agg(F.count("*").alias("n_pages")).where(F.col("n_pages") >= TEMPLATE_PAGES)
+    hosts = articles.groupBy("host").agg(F.count("*").alias("n_pages")).where(F.col("n_pages") >= TEMPLATE_PAGES)
     frequent = vectors.join(hosts, "host").where(F.col("on_pages") >= TEMPLATE_SHARE * F.col("n_pages"))
     classes = frequent.groupBy("host", "vector").agg(
         F.count_if("element").alias("elements"), F.collect_list(F.when(~F.col("element"), F.col("token"))).alias("texts")
@@ -172,10 +237,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
 
 def main_text(page: str | None, template: set[int]) -> str:
     """The text in a page's slots, one line for each block; within its article, where it has one."""
-    slots = [t for t in page_tokens(page) if t.text and not t.aside and t.key not in template]
-    if any(t.in_article for t in slots):
-        slots = [t for t in slots if t.in_article]
-    return "\n".join(t.text for t in slots)
+    return "\n".join(main_slots(list(page_tokens(page)), template))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

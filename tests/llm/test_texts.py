@@ -66,6 +66,21 @@ def test_page_text(spark):
     assert alone == "A & B\none two three\nx\nFollow us!"
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    story = "".join(f"<p>{' '.join(f'word{k * 20 + i}' for i in range(20))}</p>" for k in range(6))
+    page = "<body><article><h1>Title</h1>{}</article></body>"
+    pages = [(i, f"https://same.example/{i}", page.format(story)) for i in range(8)]
+    pages += [(10 + i, f"https://edited.example/{i}", page.format(story.replace("word47", f"edit{i}"))) for i in range(8)]
+    # Copies of one article beside others: what all articles say is the template, the copied text is not.
+    shared = "<p>All rights reserved</p>"
+    pages += [(100 + i, f"https://mixed.example/{i}", page.format(story + shared)) for i in range(60)]
+    pages += [(200 + i, f"https://mixed.example/o{i}", page.format(f"<p>{f'other{i} ' * 9}</p>{shared}")) for i in range(5)]
+    frame = spark.createDataFrame(pages + pages[:2], "page_id LONG, url STRING, html STRING")
+    got = {r["page_id"]: r["text"].split("\n") for r in html_text.extract_text(frame).collect()}
+    assert len(got[0]) == len(got[13]) == 7 and "edit3" in got[13][3]
+    assert len(got[130]) == 6 and got[203] == [" ".join(["other3"] * 9)]
+
+
 @given(st.text(alphabet="<\\|>turnend a"))
 def test_escape_can_be_undone(text):
     assert chat.unescape(chat.escape(text)) == text
