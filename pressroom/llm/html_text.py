@@ -31,6 +31,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -64,14 +65,27 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
-#: Elements that hold something else than the article, and words in ids and classes that say so.
+#: Elements that hold something else than the article, and names in classes, ids and roles that say so.
 ASIDE_ELEMENTS = frozenset("head nav footer aside form button select dialog menu".split())
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|disclaimer|disqus|footer|header|"
-    r"masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|related|replies|share|sharing|"
-    r"sidebar|signup|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?=$|[\s_-])",
-    re.I,
+_ASIDE = (
+    "ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|disclaimer|disqus|footer|menu|modal|nav|navbar|"
+    "navigation|newsletter|notices?|pagination|popup|promo|related|replies|share|sharing|sidebar|signup|social|"
+    "sponsor(?:ed)?|subscribe|toolbar|widgets?"
 )
+_PLACE = "site|global|main|primary|secondary|top|bottom"
+_PART = (
+    "area|bar|box|buttons?|consent|container|content|form|icons?|inner|items?|links?|list|posts?|section|slot|thread|"
+    "wrap(?:per)?"
+)
+
+
+def _whole_names(words: str) -> re.Pattern:
+    """Names made of ``words``, also with a place before them or a part after them, as in site-footer or ad-slot."""
+    return re.compile(rf"(?<!\S)(?:(?:{_PLACE})[_-]+)?(?:{words})(?:[_-]+(?:{words}|{_PART}|{_PLACE}))*(?!\S)", re.I)
+
+
+#: A header within an article is the article's own.
+ASIDE_NAMES, ASIDE_NAMES_IN_ARTICLE = _whole_names(f"{_ASIDE}|header|masthead"), _whole_names(_ASIDE)
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({'|'.join(RAW)})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>\"']|\"[^\"<]*\"|'[^'<]*'|[\"'])*)>",
@@ -99,11 +113,30 @@ class Token(NamedTuple):
         return xxhash.xxh64_intdigest(f"{self.path}\t{self.text}") - (1 << 63)
 
 
-class _Open(NamedTuple):
+@dataclass(slots=True, eq=False)
+class _Open:
+    """An element, what its markup says of it, and whether it must hold text of the page all the same."""
+
     element: str
     label: str
-    aside: bool
-    in_article: bool
+    around: _Open | None = None
+    aside: bool = False
+    in_article: bool = False
+    holds_text: bool = False
+
+
+def _keep_around(inner: _Open) -> None:
+    """Note for all elements around ``inner`` that they hold text of the page."""
+    around = inner.around
+    while around and not around.holds_text:
+        around.holds_text = True
+        around = around.around
+
+
+def _outside_asides(inner: _Open | None) -> bool:
+    while inner and (inner.holds_text or not inner.aside):
+        inner = inner.around
+    return inner is None
 
 
 def _ended_by(path: list[_Open], element: str) -> int:
@@ -116,19 +149,25 @@ def _ended_by(path: list[_Open], element: str) -> int:
     return len(path)
 
 
-def page_tokens(page: str | None) -> Iterator[Token]:
-    """The tokens of a page in order."""
+def page_tokens(page: str | None) -> list[Token]:
+    """The tokens of a page in order.
+
+    Elements around the body or main element are no asides, whatever they are called.  Articles in asides are comments
+    or teasers if the page has another article or a main element.  If not, the elements around them are no asides
+    either, and the text beside these articles is kept too.
+    """
     page, at = page or "", 0
-    path, parts = [_Open("", "", False, False)], []
+    path, parts, found = [_Open("", "")], [], []
+    opened, articles = path[:], []
 
-    def token(text: str) -> Token:
-        return Token("/".join(o.label for o in path[-PATH_ELEMENTS:]), text, path[-1].aside, path[-1].in_article)
+    def add(text: str) -> None:
+        found.append(("/".join(o.label for o in path[-PATH_ELEMENTS:]), text, path[-1]))
 
-    def block() -> Iterator[Token]:
+    def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield token(text)
+            add(text)
 
     for m in _TOKEN.finditer(page):
         parts.append(page[at : m.start()])
@@ -137,7 +176,7 @@ def page_tokens(page: str | None) -> Iterator[Token]:
         if not element or element in INLINE:
             parts.append(" " if element == "br" else "")
             continue
-        yield from block()
+        end_block()
         if closing:
             same = [i for i in range(len(path) - 1, 0, -1) if path[i].element == element][:1]
             del path[same[0] if same else len(path) :]
@@ -148,12 +187,27 @@ def page_tokens(page: str | None) -> Iterator[Token]:
             continue
         names = " ".join(x.strip("\"'") for x in _NAMES.findall(m[4]))
         around = path[-1]
-        aside = element in ASIDE_ELEMENTS or element == "header" and not around.in_article or ASIDE_NAMES.search(names)
-        in_article = around.in_article or element in ("article", "main")
-        path.append(_Open(element, f"{element}.{names}" if names else element, around.aside or bool(aside), in_article))
-        yield token("")
+        new = _Open(element, f"{element}.{names}" if names else element, around, in_article=around.in_article)
+        if element in ("html", "body", "main"):
+            _keep_around(new)
+        elif element != "article" or any(o.element == "article" for o in path):
+            called = (ASIDE_NAMES_IN_ARTICLE if around.in_article else ASIDE_NAMES).search(names)
+            new.aside = element in ASIDE_ELEMENTS or element == "header" and not around.in_article or bool(called)
+        if element in ("article", "main"):
+            new.in_article = True
+            articles.append(new)
+        path.append(new)
+        opened.append(new)
+        add("")
     parts.append(page[at:])
-    yield from block()
+    end_block()
+    only_in_asides = not any(map(_outside_asides, articles))
+    if only_in_asides:
+        for article in articles:
+            _keep_around(article)
+    for o in opened[1:]:
+        o.aside = o.around.aside or o.aside and not o.holds_text
+    return [Token(where, text, o.aside, o.in_article and not only_in_asides) for where, text, o in found]
 
 
 def host_of(url: Column) -> Column:
@@ -207,7 +261,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
             for at in range(0, len(rows), 500):
                 out = []
                 for page, host, source in rows.iloc[at : at + 500].itertuples(index=False):
-                    tokens = list(page_tokens(source))
+                    tokens = page_tokens(source)
                     counts = Counter((t.key, t.text == "") for t in tokens if not t.aside)
                     keys, elements = zip(*counts) if counts else ((), ())
                     out.append((host, page, *sketch(" ".join(main_slots(tokens, set()))), keys, elements, list(counts.values())))
@@ -237,7 +291,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
 
 def main_text(page: str | None, template: set[int]) -> str:
     """The text in a page's slots, one line for each block; within its article, where it has one."""
-    return "\n".join(main_slots(list(page_tokens(page)), template))
+    return "\n".join(main_slots(page_tokens(page), template))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -66,6 +66,25 @@ def test_page_text(spark):
     assert alone == "A & B\none two three\nx\nFollow us!"
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ('<body class="single has-sidebar"><p>a</p></body>', "a"),
+        ('<body class="sidebar"><main class="widget"><p>a</p></main></body>', "a"),
+        ('<article><div class="entry-header"><h1>a</h1></div><div class="elementor-widget"><p>b</p></div></article>', "a\nb"),
+        ('<article><div class="header"><h1>a</h1></div><div class="ad-slot">no</div></article>', "a"),
+        ('<form id="form"><div class="widget"><main><p>a</p></main></div></form>', "a"),
+        ('<div class="widget"><article><p>a</p></article></div><div class="site-footer">no</div>', "a"),
+        ('<head><title>t</title><body><p>a</p></body>', "a"),
+        # Comments and teasers are articles of their own kind.
+        ('<article><p>a</p></article><div id="comments"><article>no</article></div><aside><article>no</article></aside>', "a"),
+        ('<div><p>a</p></div><aside><article>b</article></aside>', "a\nb"),
+    ],
+)
+def test_names_of_layouts_drop_no_text(page, text):
+    assert html_text.main_text(page, set()) == text
+
+
 def test_copies_of_a_page_are_no_template(spark):
     story = "".join(f"<p>{' '.join(f'word{k * 20 + i}' for i in range(20))}</p>" for k in range(6))
     page = "<body><article><h1>Title</h1>{}</article></body>"
