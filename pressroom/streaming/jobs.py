@@ -11,9 +11,11 @@ it stopped:
   de-duplicated on its own and merged keyed by ``seq``, so copies arriving in
   different batches, replays and out-of-order arrivals are all absorbed by
   the merge;
-* counting jobs drop copied log rows with ``dropDuplicatesWithinWatermark``
-  (state bounded by a one-day delay on ``log_time``) and append per-batch
-  delta counts tagged with the batch id.
+* category, byline and entry counts merge the counted column of each record
+  the same way and count the merged table, so late records count too;
+* hourly counts, for which late records are left out, drop copied log rows
+  with ``dropDuplicatesWithinWatermark`` (state bounded by a one-day delay on
+  ``log_time``) and append per-batch delta counts tagged with the batch id.
 """
 
 from __future__ import annotations
@@ -113,9 +115,9 @@ def start_feed(spark: SparkSession, log_path: str, directory: DataFrame, table_p
     return _trigger(writer, available_now, interval).start()
 
 
-def _start_counts(rows: DataFrame, keys: list[str], counts_path: str, checkpoint: str,
+def _start_counts(rows: DataFrame, counts_path: str, checkpoint: str,
                   available_now: bool, interval: str) -> StreamingQuery:
-    writer = rows.writeStream.foreachBatch(sinks.delta_counts(counts_path, keys)).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.foreachBatch(sinks.merged_records(counts_path)).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
@@ -123,17 +125,17 @@ def start_field_counts(spark: SparkSession, log_path: str, field: str, counts_pa
                        available_now: bool = False, interval: str = "10 seconds",
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep valid-record counts per exact value of ``field`` (category or byline) current."""
-    stream = log_stream(spark, log_path, max_files_per_trigger)
+    stream = log_stream(spark, log_path, max_files_per_trigger, copies_within=None)
     values = records.nullable_fields(stream, (field,), keep=(), deduplicate=False).where(F.col(field).isNotNull())
-    return _start_counts(values.select(field), [field], counts_path, checkpoint, available_now, interval)
+    return _start_counts(values.select("seq", field), counts_path, checkpoint, available_now, interval)
 
 
 def start_entry_counts(spark: SparkSession, log_path: str, counts_path: str, checkpoint: str,
                        available_now: bool = False, interval: str = "10 seconds",
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep raw message counts per topic current, malformed messages included."""
-    stream = log_stream(spark, log_path, max_files_per_trigger)
-    return _start_counts(stream.select("topic"), ["topic"], counts_path, checkpoint, available_now, interval)
+    stream = log_stream(spark, log_path, max_files_per_trigger, copies_within=None)
+    return _start_counts(stream.select("seq", "topic"), counts_path, checkpoint, available_now, interval)
 
 
 def start_hourly_category_counts(spark: SparkSession, log_path: str, counts_path: str, checkpoint: str,
@@ -157,7 +159,9 @@ def start_hourly_category_counts(spark: SparkSession, log_path: str, counts_path
         & (F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("log_time")) <= LATE_AFTER_SECONDS * 1_000_000)
     )
     hours = on_time.select(hour_start(F.col("event_time")).alias("window_start"), "category")
-    return _start_counts(hours, ["window_start", "category"], counts_path, checkpoint, available_now, interval)
+    counts = sinks.delta_counts(counts_path, ["window_start", "category"])
+    writer = hours.writeStream.foreachBatch(counts).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
 
 
 def read_counts(spark: SparkSession, counts_path: str, keys: list[str], schema: str) -> DataFrame:

@@ -3,6 +3,8 @@
 * :func:`keyed_merge` appends only rows whose key is not stored yet (an anti
   join against the table), so replaying a micro-batch after a failure, or
   receiving a record twice, leaves the table unchanged.
+* :func:`merged_records` keeps the counted columns of every record in such a
+  table, and :func:`read_counts` counts its rows.
 * :func:`delta_counts` appends the per-key counts of each micro-batch tagged
   with its batch id; a replayed batch writes the same rows again, and
   :func:`read_counts` sums each batch once.
@@ -59,6 +61,14 @@ def read_keyed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
 
 
+def merged_records(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function merging each micro-batch by ``seq``, whatever the order and number of arrivals."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        keyed_merge(batch.dropDuplicates(["seq"]), path)
+
+    return write
+
+
 def delta_counts(path: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending ``keys + [n, batch_id]`` counts of each micro-batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -69,10 +79,12 @@ def delta_counts(path: str, keys: list[str]) -> Callable[[DataFrame, int], None]
 
 
 def read_counts(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
-    """Current totals from a delta-count table: each (key, batch) counted once."""
+    """Current totals from a table of records, or of delta counts: each (key, batch) counted once."""
     try:
-        deltas = spark.read.parquet(path)
+        stored = spark.read.parquet(path)
     except Exception:
         return spark.createDataFrame([], schema)
-    once = deltas.dropDuplicates([*keys, "batch_id"])
+    if "batch_id" not in stored.columns:
+        return stored.groupBy(*keys).agg(F.count("*").alias("n"))
+    once = stored.dropDuplicates([*keys, "batch_id"])
     return once.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n"))

@@ -138,6 +138,22 @@ def test_decoder_keeps_records_arriving_out_of_order(spark):
     assert rows(got) == rows(console.decode_articles(spark, folder("odd")))
 
 
+def test_counts_keep_records_arriving_out_of_order(spark):
+    base = tempfile.mkdtemp(prefix="stream-count-order-")
+    source = os.path.join(base, "log")
+    batches = _split_log_into(spark, folder("odd"), source, 3)
+    # Made-up arrival order for the test: newest records first, oldest last, and the newest once more.
+    for b in [*reversed(batches), batches[-1]]:
+        b.coalesce(1).write.mode("append").parquet(source)
+    log, once = T.article_log(spark, folder("odd")), {"available_now": True, "max_files_per_trigger": 1}
+    jobs.start_entry_counts(spark, source, f"{base}/topics", f"{base}/ck-topics", **once).awaitTermination()
+    got = jobs.read_counts(spark, f"{base}/topics", ["topic"], "topic STRING, n BIGINT")
+    assert rows(got) == rows(console.count_entries(spark, folder("odd")))
+    for field, want in (("category", stats.category_counts(log)), ("publisher_name", stats.author_counts(log))):
+        jobs.start_field_counts(spark, source, field, f"{base}/{field}", f"{base}/ck-{field}", **once).awaitTermination()
+        assert rows(jobs.read_counts(spark, f"{base}/{field}", [field], f"{field} STRING, n BIGINT")) == rows(want)
+
+
 def test_upload_publisher_restart_equals_batch(spark):
     base = tempfile.mkdtemp(prefix="stream-uploads-")
     source = os.path.join(base, "uploads")
