@@ -46,6 +46,9 @@ SPLIT_BYTES = 64 << 20
 READ_BYTES = 1 << 20
 BATCH_BYTES = 8 << 20
 GZIP_MAGIC = b"\x1f\x8b\x08"
+WARC_VERSION = b"WARC/1."
+#: Headers are inflated by so many bytes at a time.
+HEAD_BYTES = 4096
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 RECORD_SCHEMA = (
@@ -117,13 +120,22 @@ def _inflate(source, start: int) -> tuple[bytes, int]:
 
 
 def _is_record(source, start: int) -> bool:
-    """Whether a member at ``start`` inflates to a WARC header with a type and a length."""
+    """Whether a member at ``start`` inflates to a WARC header, however long, with a type and a length."""
     source.seek(start)
-    try:
-        head = zlib.decompressobj(31).decompress(source.read(8192), 4096)
-    except zlib.error:
-        return False
-    return head.startswith(b"WARC/1.") and b"WARC-Type:" in head and b"Content-Length:" in head
+    gzip, head, data = zlib.decompressobj(31), bytearray(), b""
+    while (end := head.find(b"\r\n\r\n", max(0, len(head) - HEAD_BYTES - 3))) < 0:
+        data = data or source.read(HEAD_BYTES)
+        try:
+            more = gzip.decompress(data, HEAD_BYTES)
+        except zlib.error:
+            return False
+        if gzip.eof and not more or not data and not more:
+            return False
+        head += more
+        data = gzip.unconsumed_tail
+        if not head.startswith(WARC_VERSION[: len(head)]):
+            return False
+    return b"\r\nWARC-Type:" in head[:end] and b"\r\nContent-Length:" in head[:end]
 
 
 def first_record(source, start: int, end: int) -> int | None:

@@ -98,6 +98,17 @@ def test_archives_read_back_whatever_the_cuts(spark, split_bytes):
     assert bytes(read["urn:page:8"]["payload"]).decode() == pages[8][2]
 
 
+@pytest.mark.parametrize("length", [10, 3900, 4100, 300_000])
+def test_records_with_long_addresses_are_found(length):
+    address = "https://a.example/" + random.Random(length).randbytes(length // 2).hex()
+    record = {"record_type": "response", "record_id": "a", "target_uri": address, "payload": b"text", "payload_bytes": 4,
+              "payload_digest": "00" * 20}
+    data = warc.encode_record(record, "2024-01-01T00:00:00Z") * 3
+    cut = len(data) // 3
+    found = [r for at in range(0, len(data), cut) for r in warc.records_in_range(io.BytesIO(data), at, at + cut, len(data))]
+    assert [r["target_uri"] for r in found] == [address] * 3
+
+
 def test_magic_inside_a_member_is_no_record():
     record = {"record_type": "response", "record_id": "a", "target_uri": "", "payload": os.urandom(3000) + warc.GZIP_MAGIC * 50,
               "payload_bytes": 3150, "payload_digest": "00" * 20}
