@@ -74,6 +74,24 @@ def phrase_places(words: list[bytes], phrases: dict[str, str]) -> list[tuple[int
     return found
 
 
+def telling_part(notice: list[bytes], longer: list[bytes]) -> list[bytes]:
+    """The part of a notice that a longer one with all its words says differently, with a word on each side.
+
+    This is the whole notice if the longer one has it word for word.
+    """
+    pairs = set(zip(longer, longer[1:]))
+    own = [i for i, pair in enumerate(zip(notice, notice[1:])) if pair not in pairs]
+    return notice[max(0, own[0] - 1) : own[-1] + 3] if own else notice
+
+
+def places_outside(words: list[bytes], part: list[bytes], longer: list[bytes]) -> list[int]:
+    """Where ``part`` stands in ``words`` outside of ``longer``."""
+    places = lambda wanted: [at for at, _ in phrase_places(words, {b" ".join(wanted).decode(): ""})]
+    found = places(part)
+    around = places(longer) if found else []
+    return [at for at in found if not any(a <= at and at + len(part) <= a + len(longer) for a in around)]
+
+
 def scan_licenses(
     documents: DataFrame,
     phrases: dict[str, str] = PHRASES,
@@ -90,9 +108,14 @@ def scan_licenses(
     """
     sets = {label: set(words_of(text)) for label, text in templates.items()}
     number = {word: i for i, word in enumerate(sorted(set().union(*sets.values())))}
+    in_order = {label: words_of(text) for label, text in templates.items()}
+    nested = [
+        (label, other, telling_part(in_order[label], in_order[other]), in_order[other])
+        for label in sets for other in sets if sets[other] > sets[label]
+    ]
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["doc_id", "n_words", "places", "blocks"]
+        columns = ["doc_id", "n_words", "places", "blocks", "apart"]
         for rows in batches:
             out = []
             for doc_id, text in rows.itertuples(index=False):
@@ -104,7 +127,12 @@ def scan_licenses(
                     for i, (a, b) in enumerate(zip(halves, [*halves[1:], set()]))
                 ]
                 places = [{"at": at, "label": label} for at, label in phrase_places(words, phrases)]
-                out.append((doc_id, len(words), places, blocks))
+                apart = [
+                    {"label": label, "other": other, "at": at}
+                    for label, other, part, longer in nested
+                    for at in places_outside(words, part, longer)
+                ]
+                out.append((doc_id, len(words), places, blocks, apart))
             yield pd.DataFrame(out, columns=columns)
 
     texts = stored(
@@ -112,7 +140,7 @@ def scan_licenses(
         .mapInPandas(
             read,
             "doc_id LONG, n_words LONG, places ARRAY<STRUCT<at: LONG, label: STRING>>, "
-            "blocks ARRAY<STRUCT<start: INT, words: ARRAY<INT>>>",
+            "blocks ARRAY<STRUCT<start: INT, words: ARRAY<INT>>>, apart ARRAY<STRUCT<label: STRING, other: STRING, at: INT>>",
         )
         .withColumn("row", F.monotonically_increasing_id()),
         "license-words",
@@ -144,15 +172,24 @@ def scan_licenses(
         .groupBy("row")
         .agg(F.sort_array(F.collect_set(F.struct("label", "start", "share", "wider"))).alias("notices"))
     )
-    # A notice whose words are all part of a longer one found in the same block is not a notice of its own.
+    # A notice whose words are all part of a longer one found in the same block is not a notice of its own, unless the
+    # block also has it outside the longer one.
+    stands_apart = lambda n, m: F.exists(
+        "apart",
+        lambda a: (a["label"] == n["label"]) & (a["other"] == m["label"])
+        & (a["at"] >= n["start"]) & (a["at"] < n["start"] + BLOCK_WORDS),
+    )
     longest = F.filter(
         "notices",
-        lambda n: ~F.exists("notices", lambda m: (m["start"] == n["start"]) & F.array_contains(n["wider"], m["label"])),
+        lambda n: ~F.exists(
+            "notices",
+            lambda m: (m["start"] == n["start"]) & F.array_contains(n["wider"], m["label"]) & ~stands_apart(n, m),
+        ),
     )
-    notices = notices.select("row", F.transform(longest, lambda n: n.dropFields("wider")).alias("notices"))
+    found = texts.join(notices, "row", "left").withColumn("notices", F.transform(longest, lambda n: n.dropFields("wider")))
     none = F.array().cast("array<struct<label: string, start: int, share: double>>")
     notices_found = F.coalesce("notices", none)
-    return texts.join(notices, "row", "left").select(
+    return found.select(
         "doc_id",
         "n_words",
         F.size("places").cast("long").alias("n_base"),

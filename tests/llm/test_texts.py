@@ -30,6 +30,20 @@ def test_licenses(spark):
     assert licenses.scan_licenses(documents(spark, "x").limit(0)).count() == 0
 
 
+def test_shorter_notice_beside_a_longer_one(spark):
+    texts = [
+        "The text is licensed under CC BY 4.0, the pictures under CC BY-SA 4.0.",
+        "Licensed under a CC BY-SA 4.0 license; pictures: CC BY 4.0",
+        "Licensed under CC BY-SA 4.0, written by 4 people",
+    ]
+    found = {r["doc_id"]: {n["label"] for n in r["notices"]} for r in licenses.scan_licenses(documents(spark, *texts)).collect()}
+    assert found == {0: {"cc-by", "cc-by-sa"}, 1: {"cc-by", "cc-by-sa"}, 2: {"cc-by-sa"}}
+    templates = {"short": "free to use", "long": "this is free to use and share"}
+    texts = ["this is free to use and share", "this is free to use and share, and free to use"]
+    got = licenses.scan_licenses(documents(spark, *texts), templates=templates).collect()
+    assert {r["doc_id"]: {n["label"] for n in r["notices"]} for r in got} == {0: {"long"}, 1: {"long", "short"}}
+
+
 def test_notice_blocks_equal_a_plain_count(spark):
     words = licenses.words_of(licenses.TEMPLATES["bsd-notice"])
     texts = [b" ".join(words[: len(words) - cut]).decode() for cut in range(5)]
