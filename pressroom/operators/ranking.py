@@ -27,7 +27,7 @@ def rank_all(df: DataFrame, order: list[Column], name: str = "rank") -> DataFram
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     ranked = local.join(F.broadcast(offsets), "_part")
-    return ranked.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_part", "_local", "_offset")
+    return ranked.withColumn(name, F.col("_offset") + F.col("_local")).drop("_part", "_local", "_offset")
 
 
 def top_k(df: DataFrame, k: int, order: list[Column], name: str = "rank") -> DataFrame:
