@@ -16,8 +16,8 @@ The array is built in shards that no repeat can straddle.
   suffixes are merged in.
 * Neighbours in the array are compared over 200 bytes.
 
-Of equal passages two copies are sorted, which is enough to prove them repeated.  A key
-with very many different passages is dealt out again string by string.
+Equal passages are sorted as one text that is known to occur twice.  A key with very many
+different passages is dealt out again string by string.
 
 Defined results: a null text is empty.  Texts under 200 bytes lose nothing.  Rows that repeat
 an id and a text are copies of each other like any others, so both lose all of a long text.
@@ -156,10 +156,11 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for i, text in enumerate(batch.column("text")):
             text = text.as_py() or b""
-            rows += [(i, start, n, key, times, crc32(text[start : start + n + LENGTH - 1])) for start, n, key, times in passages_of(text)]
+            rows += [(i, start, n, key, times, crc32(text[start : start + n + LENGTH - 1]) >> 1) for start, n, key, times in passages_of(text)]
         row, *columns = np.array(rows, dtype=np.int64).reshape(-1, 6).T
+        types = [pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32()]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc").take(pa.array(row)), *map(pa.array, columns)],
+            [batch.column("doc").take(pa.array(row)), *(pa.array(c).cast(t) for c, t in zip(columns, types))],
             ["doc", "start", "strings", "key", "times", "variant"],
         )
 
@@ -169,7 +170,7 @@ def _fingerprint(text: bytes) -> int:
 
 
 def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the passages of each document; a task gives those of equal passages twice at most."""
+    """The passages of each document.  Of equal ones in a task, ``nth`` numbers them and only the first has its text."""
     given = Counter()
     for batch in batches:
         rows = []
@@ -184,48 +185,59 @@ def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     passage = _fingerprint(part)
                     key = passage if p["crowded"] else p["key"]
                     given[key, passage] += 1
-                    rows.append((i, start, key, passage, part if given[key, passage] <= 2 else None))
-        row, *columns = zip(*rows) if rows else [()] * 5
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+                    nth = given[key, passage]
+                    rows.append((i, start, key, passage, nth, part if nth == 1 else None))
+        row, *columns = zip(*rows) if rows else [()] * 6
+        types = [pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc").take(pa.array(row, pa.int64())), *map(pa.array, columns, types)],
-            ["doc", "start", "key", "passage", "text"],
+            ["doc", "start", "key", "passage", "nth", "text"],
         )
 
 
 def _sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Where the strings of each passage are repeated.  Rows come by key and passage, those with a text first."""
     for rows in whole_groups(batches, "key"):
-        rows = rows.assign(runs=[_runs(flags) for flags in repeated_strings(rows["text"].tolist())])
-        yield rows[rows["runs"].map(len) > 0].drop_duplicates(["key", "passage"])[["key", "passage", "runs"]]
+        passage = ["key", "passage"]
+        copied = rows.duplicated(passage, keep=False)
+        first = ~rows.duplicated(passage)
+        flags = repeated_strings(rows.loc[first, "text"].tolist())
+        found = rows.loc[first, passage].assign(runs=[_runs(f | c) for f, c in zip(flags, copied[first])])
+        yield found[found["runs"].map(len) > 0]
+
+
+def _identified(documents: DataFrame) -> DataFrame:
+    """``doc, text``: the id with a hash of the text, which tells rows of the same id apart, and the text in UTF-8."""
+    doc = F.struct("doc_id", F.xxhash64("text").alias("hash"))
+    return documents.select(doc.alias("doc"), F.col("text").cast("binary").alias("text"))
 
 
-def _with_identity(documents: DataFrame) -> DataFrame:
-    """Documents with ``doc``, their id and a hash of their text, which tells rows of the same id apart."""
-    return documents.withColumn("doc", F.struct("doc_id", F.xxhash64("text").alias("hash")))
+def _repeated_keys(passages: DataFrame) -> DataFrame:
+    """``key, crowded``: keys that occur more than once; crowded if very often, and not always with the same passage."""
+    counts = stored(passages.groupBy("key").agg(F.sum("times").alias("n")).where("n > 1"), "key-counts")
+    often = passages.join(counts.where(F.col("n") > CROWDED).select("key"), "key", "left_semi")
+    crowded = often.groupBy("key").agg((F.min("variant") < F.max("variant")).alias("crowded"))
+    return stored(counts.join(crowded, "key", "left").select("key", F.coalesce("crowded", F.lit(False)).alias("crowded")), "keys")
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """``doc, spans``: where ``doc_id, text`` rows hold repeated 200-byte strings, as unsorted ``first, end`` bytes."""
-    docs = _with_identity(documents).select("doc", F.col("text").cast("binary").alias("text"))
+    docs = _identified(documents)
     doc_type = docs.schema["doc"].dataType.simpleString()
-    cut = docs.mapInArrow(_cut, f"doc {doc_type}, start LONG, strings LONG, key LONG, times LONG, variant LONG")
-    passages = stored(cut, "passages")
-    keys = passages.groupBy("key").agg(F.sum("times").alias("n"), (F.min("variant") < F.max("variant")).alias("varied"))
-    repeated = keys.where("n > 1").select("key", (F.col("varied") & (F.col("n") > CROWDED)).alias("crowded"))
-    suspects = passages.join(repeated, "key").groupBy("doc").agg(
+    passages = stored(docs.mapInArrow(_cut, f"doc {doc_type}, start INT, strings INT, key LONG, times INT, variant INT"), "passages")
+    suspects = passages.join(_repeated_keys(passages), "key").groupBy("doc").agg(
         F.collect_list(F.struct("start", "strings", "key", "crowded")).alias("passages")
     )
-    texts = stored(
-        docs.join(suspects, "doc").mapInArrow(_read, f"doc {doc_type}, start LONG, key LONG, passage LONG, text BINARY"),
-        "repeated-passages",
+    read = docs.join(suspects, "doc").mapInArrow(
+        _read, f"doc {doc_type}, start INT, key LONG, passage LONG, nth INT, text BINARY"
     )
-    copies = Window.partitionBy("key", "passage").orderBy("key")
-    sortable = texts.where(F.col("text").isNotNull()).select("key", "passage", "text").repartition("key")
+    copies = Window.partitionBy("key", "passage").orderBy(F.col("text").isNull())
     found = (
-        sortable.withColumn("copy", F.row_number().over(copies)).where("copy <= 2").drop("copy")
+        read.where("nth <= 2").select("key", "passage", "text").repartition("key")
+        .withColumn("copy", F.row_number().over(copies)).where("copy <= 2").drop("copy")
         .mapInPandas(_sort, "key LONG, passage LONG, runs ARRAY<STRUCT<first: LONG, last: LONG>>")
     )
-    strings = texts.drop("text").join(found, ["key", "passage"]).select("doc", "start", F.inline("runs"))
+    strings = read.select("doc", "start", "key", "passage").join(found, ["key", "passage"]).select("doc", "start", F.inline("runs"))
     span = F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + LENGTH).alias("end"))
     return strings.groupBy("doc").agg(F.collect_set(span).alias("spans"))
 
@@ -254,9 +266,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     ``n_spans`` counts the gaps.  ``kept`` is binary, since a gap may start within a character.
     """
-    marked = _with_identity(documents.select("doc_id", "text")).join(repeated_spans(documents), "doc", "left")
+    marked = _identified(documents).join(repeated_spans(documents), "doc", "left")
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return marked.select("doc_id", F.col("text").cast("binary").alias("text"), "spans").mapInArrow(
+    return marked.select("doc.doc_id", "text", "spans").mapInArrow(
         _remove, f"doc_id {id_type}, n_bytes LONG, n_removed LONG, n_spans LONG, kept BINARY"
     )
 
