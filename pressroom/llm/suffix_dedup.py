@@ -45,8 +45,10 @@ GRAM = 64
 BLOCK_BYTES = 1 << 20
 PLACES = 2 * BLOCK_BYTES
 PASSAGE_STRINGS = 256
-#: A key with more passages than this, not all equal, is dealt out string by string.
+#: A key with more different passages than this is dealt out string by string.
 CROWDED = 4096
+#: So many keys are sorted together, few enough for a processor's cache.
+SORTED_KEYS = 400
 
 MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -85,12 +87,19 @@ def passages_of(text: bytes) -> Iterator[tuple[int, int, int, int]]:
                 yield at + first, last - first + 1, int(keys[first]), 1 + int(places[first] != places[last])
 
 
-def _names(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
-    """Numbers from 1 on that order the triples ``a, b, c`` and tell them apart."""
-    base = int(max(a.max(), b.max(), c.max())) + 1
-    if base**3 >= 2**63:
-        a, b = np.zeros_like(a), np.unique(a * base + b, return_inverse=True)[1]
-    return np.unique((a * base + b) * base + c, return_inverse=True)[1] + 1
+def _named(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers from 1 on that order ``keys`` and tell them apart, and the keys' places in this order."""
+    order = np.argsort(keys)
+    new = np.diff(keys[order], prepend=-1) != 0
+    names = np.empty(len(keys), dtype=np.int64)
+    names[order] = np.cumsum(new)
+    return names, order
+
+
+def _joined(a: np.ndarray, b: np.ndarray, base: int, room: int) -> np.ndarray:
+    """One number for each pair ``a, b`` of numbers below ``base``, in their order; renumbered if ``room`` more don't fit behind."""
+    pairs = a * base + b
+    return pairs if base * base * room < 2**63 else _named(pairs)[0]
 
 
 def suffix_array(symbols: np.ndarray, length: int = LENGTH, reach: int = 1) -> np.ndarray:
@@ -99,14 +108,19 @@ def suffix_array(symbols: np.ndarray, length: int = LENGTH, reach: int = 1) -> n
     Suffixes that agree in their first ``length`` bytes may come in any order among
     themselves, so recursion ends where names stand for that many; a symbol stands for ``reach``.
     """
-    n = len(symbols)
+    n, base = len(symbols), int(symbols.max(initial=0)) + 1
     padded = np.concatenate([symbols, np.zeros(4, dtype=np.int64)])
     sample = np.concatenate([np.arange(1, n + 1, 3), np.arange(2, n, 3)])
     if not len(sample):
         return np.arange(n)
-    names = _names(padded[sample], padded[sample + 1], padded[sample + 2])
-    if 3 * reach >= length or names.max() == len(names):
-        sampled = sample[np.argsort(names, kind="stable")]
+    triples = _joined(padded[sample], padded[sample + 1], base, base) * base + padded[sample + 2]
+    if reach == 1 and base**3 <= 1 << 24:  # few enough to name them without sorting
+        names = np.cumsum(np.bincount(triples) > 0)[triples]
+        order = None
+    else:
+        names, order = _named(triples)
+    if order is not None and (3 * reach >= length or names.max() == len(names)):
+        sampled = sample[order]
     else:
         sampled = sample[suffix_array(names, length, 3 * reach)]
     rank = np.zeros(n + 4, dtype=np.int64)
@@ -114,13 +128,14 @@ def suffix_array(symbols: np.ndarray, length: int = LENGTH, reach: int = 1) -> n
     sampled = sampled[sampled < n]
 
     # A remaining suffix and one of either class are told apart by one or two symbols and the ranks behind them.
-    pairs = np.unique(padded[:n] * (int(padded.max()) + 1) + padded[1 : n + 1], return_inverse=True)[1]
-    one = lambda i: padded[i] * len(rank) + rank[i + 1]
-    two = lambda i: pairs[i] * len(rank) + rank[i + 2]
-    rest = np.arange(0, n, 3)
-    rest = rest[np.argsort(one(rest), kind="stable")]
-    first, second = sampled[sampled % 3 == 1], sampled[sampled % 3 == 2]
-    before = np.searchsorted(one(first), one(rest)) + np.searchsorted(two(second), two(rest))
+    rest, first, second = np.arange(0, n, 3), sampled[sampled % 3 == 1], sampled[sampled % 3 == 2]
+    one = padded[rest] * len(rank) + rank[rest + 1]
+    order = np.argsort(one)
+    rest, one = rest[order], one[order]
+    before = np.searchsorted(padded[first] * len(rank) + rank[first + 1], one)
+    both = np.concatenate([second, rest])
+    two = _joined(padded[both], padded[both + 1], base, len(rank)) * len(rank) + rank[both + 2]
+    before += np.searchsorted(two[: len(second)], two[len(second) :])
     merged = np.full(n, -1)
     merged[np.arange(len(rest)) + np.maximum.accumulate(before)] = rest
     merged[merged < 0] = sampled
@@ -134,7 +149,8 @@ def repeated_strings(texts: list[bytes]) -> list[np.ndarray]:
     whole = np.ones(len(joined) - 8, dtype=bool)
     for end in ends:
         whole[max(end - LENGTH + 1, 0) : end] = False
-    order = suffix_array(joined[:-8].astype(np.int64) + 1)
+    used = np.bincount(joined[:-8], minlength=256) > 0
+    order = suffix_array(np.cumsum(used)[joined[:-8]])
     order = order[whole[order]]
     eights = np.lib.stride_tricks.sliding_window_view(joined, 8).copy().view(np.uint64).ravel()
     same = np.arange(len(order) - 1)
@@ -197,13 +213,13 @@ def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Where the strings of each passage are repeated.  Rows come by key and passage, those with a text first."""
-    for rows in whole_groups(batches, "key"):
-        passage = ["key", "passage"]
-        copied = rows.duplicated(passage, keep=False)
-        first = ~rows.duplicated(passage)
-        flags = repeated_strings(rows.loc[first, "text"].tolist())
-        found = rows.loc[first, passage].assign(runs=[_runs(f | c) for f, c in zip(flags, copied[first])])
-        yield found[found["runs"].map(len) > 0]
+    passage = ["key", "passage"]
+    for groups in whole_groups(batches, "key"):
+        for _, rows in groups.groupby((groups["key"] != groups["key"].shift()).cumsum() // SORTED_KEYS):
+            first, copied = ~rows.duplicated(passage), rows.duplicated(passage, keep=False)
+            flags = repeated_strings(rows.loc[first, "text"].tolist())
+            found = rows.loc[first, passage].assign(runs=[_runs(f | c) for f, c in zip(flags, copied[first])])
+            yield found[found["runs"].map(len) > 0]
 
 
 def _identified(documents: DataFrame) -> DataFrame:
@@ -213,10 +229,11 @@ def _identified(documents: DataFrame) -> DataFrame:
 
 
 def _repeated_keys(passages: DataFrame) -> DataFrame:
-    """``key, crowded``: keys that occur more than once; crowded if very often, and not always with the same passage."""
+    """``key, crowded``: keys that occur more than once; crowded if in very many different passages."""
     counts = stored(passages.groupBy("key").agg(F.sum("times").alias("n")).where("n > 1"), "key-counts")
     often = passages.join(counts.where(F.col("n") > CROWDED).select("key"), "key", "left_semi")
-    crowded = often.groupBy("key").agg((F.min("variant") < F.max("variant")).alias("crowded"))
+    variants = often.select("key", "variant").distinct().groupBy("key").count()
+    crowded = variants.select("key", (F.col("count") > CROWDED).alias("crowded"))
     return stored(counts.join(crowded, "key", "left").select("key", F.coalesce("crowded", F.lit(False)).alias("crowded")), "keys")
 
 
