@@ -3,8 +3,8 @@
 A log value is *valid* when it is exactly one JSON object whose top-level keys
 are distinct.  The value is parsed as the first element of an array that a mark
 closes, which rejects content after the first document; a bare parse would silently
-ignore it.  Duplicate keys make the parse fail; a second, tolerant parse then tells a
-duplicate-key object apart from text that is not JSON at all.
+ignore it.  Repeated keys are looked for at the top level only: values may repeat theirs,
+which needs a setting of the session (:func:`allow_repeated_keys`).
 
 Fields decode in two ways:
 
@@ -16,7 +16,7 @@ Fields decode in two ways:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,18 @@ DUPLICATE_KEY = "duplicate_key"
 TEXT_FIELDS = ("title", "content", "category", "publisher_name", "news_id", "date_time")
 ARTICLE_FIELDS = ("news_id", "title", "content", "category", "publisher_name", "publisher_id", "date_time")
 
+#: Options that make ``from_json`` read JSON and nothing else.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def allow_repeated_keys(df: DataFrame) -> DataFrame:
+    """``df``, after its session has been told that objects with repeated keys can be parsed into a VARIANT.
+
+    The parser has no such option of its own.  The last of equal keys counts.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
 
 def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -50,30 +62,31 @@ def is_json(value: Column | str) -> Column:
     """Whether ``value`` is one JSON value, repeated keys allowed."""
     value = _as_column(value)
     mark = F.xxhash64(value).cast("string")
-    values = F.from_json(F.concat(F.lit("["), value, F.lit(","), mark, F.lit("]")), "array<string>")
+    values = F.from_json(F.concat(F.lit("["), value, F.lit(","), mark, F.lit("]")), "array<string>", STRICT)
     return F.coalesce((F.size(values) == 2) & (F.get(values, 1) == mark), F.lit(False))
 
 
-def document(values: Column) -> Column:
-    """The object of a valid record (VARIANT), else NULL.  ``values`` comes from :func:`single_value_array`."""
+def repeats(keys: Column) -> Column:
+    """Whether an array of keys holds one twice; false for NULL."""
+    return F.coalesce(F.size(keys) > F.size(F.array_distinct(keys)), F.lit(False))
+
+
+def document(value: Column | str, values: Column) -> Column:
+    """The object of a valid record (VARIANT), else NULL.  ``values`` is the :func:`single_value_array` of ``value``."""
     first = F.get(values, 0)
-    return F.when((F.size(values) == 1) & F.schema_of_variant(first).startswith("OBJECT"), first)
+    is_object = (F.size(values) == 1) & F.schema_of_variant(first).startswith("OBJECT")
+    return F.when(is_object & ~repeats(F.json_object_keys(_as_column(value))), first)
 
 
 def reject_reason(value: Column | str, values: Column) -> Column:
     """NULL for a valid record, else ``malformed``, ``not_object`` or ``duplicate_key``."""
     value = _as_column(value)
-    first = F.get(values, 0)
-    is_single = F.size(values) == 1
-    keys = F.json_object_keys(value)
-    has_duplicates = F.coalesce(F.size(keys) > F.size(F.array_distinct(keys)), F.lit(False))
+    unread = F.size(values).isNull() | (F.size(values) != 1)
     return (
-        F.when(is_single & F.schema_of_variant(first).startswith("OBJECT"), F.lit(None).cast("string"))
-        .when(is_single, F.lit(NOT_OBJECT))
-        .when(~is_json(value), F.lit(MALFORMED))
-        .when(~F.startswith(F.ltrim(value), F.lit("{")), F.lit(NOT_OBJECT))
-        .when(has_duplicates, F.lit(DUPLICATE_KEY))
-        .otherwise(F.lit(MALFORMED))
+        F.when(unread & ~is_json(value), F.lit(MALFORMED))
+        .when(~F.startswith(F.ltrim(value, F.lit(" \t\r\n")), F.lit("{")), F.lit(NOT_OBJECT))
+        .when(repeats(F.json_object_keys(value)), F.lit(DUPLICATE_KEY))
+        .when(unread, F.lit(MALFORMED))
     )
 
 

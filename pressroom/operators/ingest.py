@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pressroom.functions import json as J
 from pressroom.functions import stamps as S
 
 STAMP_KEYS = ("news_id", "date_time", "publisher_id")
@@ -55,34 +56,29 @@ def framed_text(body: Column, body_format: str = OBJECTS) -> Column:
 
 
 def _objects(framed: Column) -> Column:
-    """The objects of a framed body (``array<variant>``); NULL if it is not one array of objects.
+    """The texts of the objects of a framed body; NULL if it is not one array of objects with distinct keys.
 
-    The array is split into the texts of its objects first, so only a single
-    object has to fit into a VARIANT.  An added last object with the text's hash
-    shows that the array ends where the text does.
+    An added last object with the text's hash shows that the array ends where the text does.
     """
     mark = F.xxhash64(framed).cast("string")
     marked = F.regexp_replace(framed, F.lit(r"\]\s*\z"), F.concat(F.lit(',{"end":"'), mark, F.lit('"}]')))
-    as_maps = F.from_json(marked, "array<map<string,string>>")
+    as_maps = F.from_json(marked, "array<map<string,string>>", J.STRICT)
     ends = F.coalesce(F.try_element_at(F.get(as_maps, F.size(as_maps) - 1), F.lit("end")) == mark, F.lit(False))
-    all_objects = F.forall(as_maps, lambda o: o.isNotNull())
-    texts = F.from_json(marked, "array<string>")
-    objects = F.transform(F.slice(texts, 1, F.size(texts) - 1), lambda o: F.try_parse_json(o))
-    none = F.array().cast("array<variant>")
-    return F.when(framed.rlike(r"\A\s*\[\s*\]\s*\z"), none).when(ends & all_objects, objects)
+    all_objects = F.forall(as_maps, lambda o: o.isNotNull() & ~J.repeats(F.map_keys(o)))
+    texts = F.from_json(marked, "array<string>", J.STRICT)
+    none = F.array().cast("array<string>")
+    return F.when(framed.rlike(r"\A\s*\[\s*\]\s*\z"), none).when(ends & all_objects, F.slice(texts, 1, F.size(texts) - 1))
 
 
 def frame_uploads(files: DataFrame, body_format: str = OBJECTS) -> DataFrame:
-    """One row per file: ``path, user_id, received_at, framed, accepted`` plus ``objects`` (array<variant>)."""
+    """One row per file: ``path, user_id, received_at, body, framed, accepted, objects`` (JSON texts; NULL if rejected).
+
+    The objects pass through a generator, since the optimizer would otherwise copy the
+    parse into every filter and column that uses them.
+    """
     framed = files.select("path", "user_id", "received_at", "body", framed_text(F.col("body"), body_format).alias("framed"))
-    with_objects = framed.withColumn("_parsed", _objects(F.col("framed")))
-    all_objects = F.forall(F.col("_parsed"), lambda o: F.coalesce(F.schema_of_variant(o).startswith("OBJECT"), F.lit(False)))
-    accepted = F.coalesce(F.col("_parsed").isNotNull() & all_objects, F.lit(False))
-    return with_objects.select(
-        "path", "user_id", "received_at", "body", "framed",
-        accepted.alias("accepted"),
-        F.when(accepted, F.col("_parsed")).alias("objects"),
-    )
+    parsed = framed.select("*", F.inline(F.array(F.struct(_objects(F.col("framed")).alias("objects")))))
+    return parsed.withColumn("accepted", F.col("objects").isNotNull())
 
 
 def upload_scan(files: DataFrame) -> DataFrame:
@@ -100,14 +96,14 @@ def quarantined_uploads(files: DataFrame) -> DataFrame:
 
 
 def upload_objects(files: DataFrame, body_format: str = OBJECTS) -> DataFrame:
-    """One row per object of an accepted file: ``path, user_id, received_at, pos, obj`` (VARIANT)."""
+    """One row per object of an accepted file: ``path, user_id, received_at, pos, obj`` (JSON text)."""
     framed = frame_uploads(files, body_format).where(F.col("accepted"))
     return framed.select("path", "user_id", "received_at", F.posexplode("objects").alias("pos", "obj"))
 
 
 def explode_batch(files: DataFrame) -> DataFrame:
     """Objects of accepted files as JSON text, in file order: ``path, pos, obj``."""
-    return upload_objects(files).select("path", F.col("pos").cast("int"), F.to_json("obj").alias("obj"))
+    return upload_objects(files).select("path", F.col("pos").cast("int"), "obj")
 
 
 def file_stamp(user_id: Column, received_at: Column) -> dict[str, Column]:
@@ -134,7 +130,7 @@ def form_stamp(user_id: Column, submitted_at: Column) -> dict[str, Column]:
 
 def merged_value(obj: Column, stamp: dict[str, Column]) -> Column:
     """The object's JSON text without its own stamp keys, plus the stamp."""
-    as_map = F.variant_get(obj, "$", "map<string,variant>")
+    as_map = F.variant_get(F.parse_json(obj), "$", "map<string,variant>")
     kept = F.map_filter(as_map, lambda k, _: ~k.isin(*STAMP_KEYS))
     added = F.create_map(
         F.lit("news_id"), stamp["news_id"].cast("variant"),
@@ -146,7 +142,7 @@ def merged_value(obj: Column, stamp: dict[str, Column]) -> Column:
 
 def stamped_uploads(files: DataFrame, body_format: str = OBJECTS) -> DataFrame:
     """Objects merged with their file's stamp: ``path, pos, topic, value``."""
-    objects = upload_objects(files, body_format)
+    objects = J.allow_repeated_keys(upload_objects(files, body_format))
     stamp = file_stamp(F.col("user_id"), F.col("received_at"))
     return objects.select(
         "path", F.col("pos").cast("int").alias("pos"), stamp["topic"].alias("topic"),
@@ -169,9 +165,13 @@ def upload_outcomes(files: DataFrame) -> DataFrame:
     )
 
 
+def _missing_fields() -> Column:
+    return F.array_compact(F.array(*[F.when(F.col(f).isNull(), F.lit(f)) for f in FORM_FIELDS]))
+
+
 def validate_submissions(posts: DataFrame) -> DataFrame:
     """``sub_id, errors, valid``: the missing (NULL) fields of each post, in field order."""
-    missing = F.array_compact(F.array(*[F.when(F.col(f).isNull(), F.lit(f)) for f in ("title", "content", "category", "publisher_name")]))
+    missing = _missing_fields()
     return posts.select("sub_id", missing.alias("errors"), (F.size(missing) == 0).alias("valid"))
 
 
@@ -184,8 +184,7 @@ def _valid_posts(posts: DataFrame) -> DataFrame:
 
 def invalid_submissions(posts: DataFrame) -> DataFrame:
     """Posts missing a field, with the names of the missing fields (for the quarantine table)."""
-    checked = validate_submissions(posts)
-    return posts.join(checked.where(~F.col("valid")).select("sub_id", "errors"), "sub_id")
+    return posts.withColumn("errors", _missing_fields()).where(F.size("errors") > 0)
 
 
 def encode_articles(posts: DataFrame) -> DataFrame:

@@ -115,7 +115,7 @@ def daily_category_trend(log: DataFrame) -> DataFrame:
 def publisher_activity(log: DataFrame, directory: DataFrame) -> DataFrame:
     """Per topic: account, handle (NULL when unregistered), records, valid records and log-time span."""
     values = J.single_value_array("value")
-    flagged = log.select("seq", "topic", "log_time", J.document(values).isNotNull().alias("_valid"))
+    flagged = J.allow_repeated_keys(log).select("seq", "topic", "log_time", J.document("value", values).isNotNull().alias("_valid"))
     per_topic = (
         flagged.dropDuplicates(["seq"]).groupBy("topic").agg(
             F.count("*").alias("n_records"), F.count_if("_valid").alias("n_valid"),

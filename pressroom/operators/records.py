@@ -62,8 +62,8 @@ def log_records(log: DataFrame, *columns: str) -> DataFrame:
 
 def _with_document(log: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     values = J.single_value_array("value")
-    return log.select("seq", *keep, "value", values.alias("_values")).select(
-        "seq", *keep, J.document(F.col("_values")).alias(_DOC), F.col("value").alias(_RAW)
+    return J.allow_repeated_keys(log).select("seq", *keep, "value", values.alias("_values")).select(
+        "seq", *keep, J.document("value", F.col("_values")).alias(_DOC), F.col("value").alias(_RAW)
     )
 
 
@@ -170,7 +170,7 @@ def analysis_columns(log: DataFrame) -> DataFrame:
 def rejects(log: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Records whose value is not one JSON object with distinct keys: ``seq, topic, value, reason``."""
     values = J.single_value_array("value")
-    reasons = log.select("seq", "topic", "value", J.reject_reason(F.col("value"), values).alias("reason"))
+    reasons = J.allow_repeated_keys(log).select("seq", "topic", "value", J.reject_reason(F.col("value"), values).alias("reason"))
     return _once_per_seq(reasons, deduplicate).where(F.col("reason").isNotNull())
 
 

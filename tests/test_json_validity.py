@@ -35,6 +35,12 @@ def uploads_of(spark, *bodies):
         ('[{"b":1,"b":2}]', "not_object"),
         ('"{text"', "not_object"),
         ("null", "not_object"),
+        ("['a']", "malformed"),
+        ("'x'", "malformed"),
+        ("NaN", "malformed"),
+        ("[NaN]", "malformed"),
+        ('{"a":{"b":1,"b":2}}', None),
+        ('{"a":[{"b":1,"b":2}]}', None),
         ('{"a":1,"a":2}', "duplicate_key"),
         ('{"a":1,"a":2} junk', "malformed"),
     ],
@@ -58,6 +64,11 @@ def test_uploads_are_accepted_whole_or_not_at_all(spark):
         " \n": 0,
         "": 0,
         '{"t":1},{"t":2}],{bad': None,
+        "{'t':1}": None,
+        '{"t":NaN}': None,
+        '{"t":Infinity}': None,
+        '{"t":1,"t":2}': None,
+        '{"t":{"a":1,"a":2}}': 1,
         '{"t":1}]': None,
         '[{"t":1}]': None,
         '{"t":1}\n{"t":2}': None,
