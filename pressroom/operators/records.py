@@ -167,10 +167,10 @@ def analysis_columns(log: DataFrame) -> DataFrame:
     return nullable_fields(log, ANALYSIS_FIELDS, keep=()).select("seq", *ANALYSIS_FIELDS)
 
 
-def rejects(log: DataFrame, deduplicate: bool = True) -> DataFrame:
+def rejects(log: DataFrame, deduplicate: bool = True, keep: tuple[str, ...] = ("topic",)) -> DataFrame:
     """Records whose value is not one JSON object with distinct keys: ``seq, topic, value, reason``."""
     values = J.single_value_array("value")
-    reasons = J.allow_repeated_keys(log).select("seq", "topic", "value", J.reject_reason(F.col("value"), values).alias("reason"))
+    reasons = J.allow_repeated_keys(log).select("seq", *keep, "value", J.reject_reason(F.col("value"), values).alias("reason"))
     return _once_per_seq(reasons, deduplicate).where(F.col("reason").isNotNull())
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressroom.operators import ingest, records
+from pressroom.operators import curation, feeds, ingest, records
+from pressroom.plans.sql import RECORDS, VALID, with_ctes
 from pressroom.session import fresh_path
 from pressroom.sources import log_store
 from pressroom.sources import tables as T
@@ -54,14 +55,13 @@ def stamp_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_upload_table(files: DataFrame, log_path: str, quarantine_path: str) -> DataFrame:
-    """Publish upload files: append their records to the log store, quarantine rejected files.
+    """Publish upload files: append their records to the log, quarantine rejected files.
 
     Returns the published records ``path, pos, topic, value``.
     """
-    published = ingest.stamped_uploads(files)
-    log_store.append_records(published, log_path, keys=("path", "pos"))
+    published = log_store.publish(ingest.stamped_uploads(files), log_path, ("path", "pos"))
     ingest.quarantined_uploads(files).write.mode("append").parquet(quarantine_path)
-    return published
+    return published.select("path", "pos", "topic", "value")
 
 
 def publish_upload_folder(spark: SparkSession, upload_folder: str, log_path: str, quarantine_path: str) -> DataFrame:
@@ -76,11 +76,10 @@ def publish_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_submission_table(posts: DataFrame, log_path: str, quarantine_path: str) -> DataFrame:
-    """Publish form posts: valid ones to the log store, invalid ones to quarantine with missing fields."""
-    published = ingest.publish_submissions(posts)
-    log_store.append_records(published, log_path, keys=("sub_id",))
+    """Publish form posts: valid ones to the log, invalid ones to quarantine with missing fields."""
+    published = log_store.publish(ingest.publish_submissions(posts), log_path, ("sub_id",))
     ingest.invalid_submissions(posts).write.mode("append").parquet(quarantine_path)
-    return published
+    return published.select("sub_id", "topic", "value")
 
 
 def publish_submissions(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,6 +87,22 @@ def publish_submissions(spark: SparkSession, folder: str) -> DataFrame:
     return publish_submission_table(T.submissions(spark, folder), f"{base}/log", f"{base}/quarantine")
 
 
+def publish_and_read(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all waiting uploads and posts onto the log, then read the registered accounts' feed back from it."""
+    base = fresh_path(spark, "published-log")
+    log_store.write_deduplicated_log(T.article_log(spark, folder), f"{base}/log")
+    publish_upload_table(T.upload_files(spark, folder), f"{base}/log", f"{base}/rejected-uploads")
+    publish_submission_table(T.submissions(spark, folder), f"{base}/log", f"{base}/rejected-posts")
+    return feeds.registered_feed(log_store.read_log(spark, f"{base}/log"), T.publishers(spark, folder))
+
+
+def page_after(spark: SparkSession, folder: str) -> DataFrame:
+    """The first page of the log, read by cursor from a log laid out by ranges of record numbers."""
+    path = fresh_path(spark, "ranged-log")
+    log_store.write_ranges(T.article_log(spark, folder), path)
+    return log_store.read_after(spark, path)
+
+
 def topic_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Write every log record to an empty store, one folder per topic, and read it back."""
     path = fresh_path(spark, "log-store")
@@ -129,8 +144,31 @@ def articles_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/articles").select(*records.ARTICLE_COLUMNS)
 
 
+def curated_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the clean article table and the rejected records, and read the clean table back."""
+    log, base = T.article_log(spark, folder), fresh_path(spark, "curated")
+    curation.curated_articles(log, T.category_names(spark, folder)).write.parquet(f"{base}/articles")
+    records.rejects(log).select("seq", "topic", "reason").write.parquet(f"{base}/rejects")
+    return spark.read.parquet(f"{base}/articles")
+
+
 # Reference SQL (DuckDB) for the jobs above.
 
+CURATED_ARTICLES_SQL = with_ctes(RECORDS, VALID) + """
+, firsts AS (SELECT min(seq) AS seq FROM valid GROUP BY topic, value),
+texts AS (SELECT seq, topic, """ + ", ".join(
+    f"CASE WHEN json_type(value, '$.{f}') = 'VARCHAR' THEN json_extract_string(value, '$.{f}') END AS {f}"
+    for f in ("title", "content", "publisher_name", "category", "date_time")
+) + r""" FROM valid SEMI JOIN firsts USING (seq))
+SELECT seq, TRY_CAST(regexp_extract(topic, '^(-?\d+)_topic$', 1) AS BIGINT) AS account_id, title, content, publisher_name,
+       coalesce((SELECT name FROM category_names WHERE name = t.category),
+                (SELECT min(name) FROM category_names WHERE lower(trim(name)) = lower(trim(t.category))), category) AS category,
+       CASE WHEN regexp_full_match(date_time, '\d{4}-\d\d-\d\d[_T]\d\d:\d\d:\d\d')
+            THEN try_strptime(replace(date_time, 'T', '_'), '%Y-%m-%d_%H:%M:%S') END AS published_at
+FROM texts t"""
+
+PAGE_AFTER_SQL = with_ctes(RECORDS) + "SELECT seq, topic, value FROM records ORDER BY seq LIMIT 25"
+
 _FRAMED = r"""framed AS (
   SELECT path, user_id, received_at, body, '[' || regexp_replace(body, ',\s*$', '') || ']' AS framed FROM upload_files
 ), scanned AS (

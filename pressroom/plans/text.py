@@ -83,8 +83,13 @@ def _field(field: str) -> str:
 
 
 def _lemma_ctes(field: str, extra: str = "") -> str:
+    return lemmatised(f"SELECT seq{extra}, {_field(field)} AS text FROM valid", extra)
+
+
+def lemmatised(texts: str, extra: str = "") -> str:
+    """Common table expressions up to ``lemmatised``, the lemmas in order of the texts that ``texts`` selects."""
     return _RECORDS_VALID + f""",
-texts AS (SELECT seq{extra}, {_field(field)} AS text FROM valid),
+texts AS ({texts}),
 toks AS (
   SELECT seq{extra}, regexp_extract_all(lower(replace(text, 'İ', 'i' || chr(775))), '{_TOKEN_RE.replace("'", "''")}') AS t FROM texts
 ),

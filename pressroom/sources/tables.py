@@ -11,6 +11,7 @@ A *table folder* holds one Parquet data set per table, named ``<table>.parquet``
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 ARTICLE_LOG = "article_log"
@@ -38,6 +39,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None while nothing has been written there.  Any other error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def spread_by_key(df: DataFrame, key: str) -> DataFrame:
     """Hash-partition an input that arrives in fewer splits than the cluster has cores.
 

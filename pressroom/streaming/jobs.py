@@ -1,12 +1,14 @@
 """Continuous versions of the publishing, decoding and counting jobs.
 
-Every job takes the stream's source path, its output paths and a checkpoint
+Every job takes its source (the path of a table, or any streaming DataFrame), its output paths and a checkpoint
 folder, and returns the started query (or queries).  Progress lives in the
 checkpoint, so a stopped job restarted with the same checkpoint resumes where
 it stopped:
 
-* publishing jobs are stateless and write through Spark's file sink, which
-  commits each micro-batch exactly once;
+* publishing jobs number each micro-batch's records and append them to the log;
+  a batch that is repeated after a failure adds only what is missing;
+* records of a message broker have no ``seq``; they are merged by topic,
+  partition and offset;
 * the article table and the feed are stateless streams: each micro-batch is
   de-duplicated on its own and merged keyed by ``seq``, so copies arriving in
   different batches, replays and out-of-order arrivals are all absorbed by
@@ -27,56 +29,48 @@ from pyspark.sql.streaming import StreamingQuery
 from pressroom.functions import json as J
 from pressroom.functions.dates import hour_start, parse_stamp
 from pressroom.operators import feeds, ingest, records
+from pressroom.sources import log_store
 from pressroom.streaming import sinks
 from pressroom.streaming.sources import SUBMISSIONS_SCHEMA, UPLOAD_FILES_SCHEMA, log_stream, parquet_stream
 
 LATE_AFTER_SECONDS = 24 * 3600
-TOPIC_WRITERS = 4
 
 
-def _by_topic(records: DataFrame, *keys: str) -> DataFrame:
-    """Spread a micro-batch over writers by ``(topic, salt)``.
+def _trigger(writer, available_now: bool, interval: str):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
-    Each topic is written by at most ``TOPIC_WRITERS`` tasks (few files per
-    topic and batch), and a hot topic is split over that many tasks instead of
-    one.  The salt is a hash of the record's own key, so a replayed batch is
-    partitioned the same way.
-    """
-    parts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64(*keys), F.lit(TOPIC_WRITERS))
-    return records.repartition(parts, F.col("topic"), salt)
 
+def _start_publishing(articles: DataFrame, log_path: str, keys: tuple[str, ...], checkpoint: str,
+                      available_now: bool, interval: str) -> StreamingQuery:
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        log_store.publish(batch, log_path, keys, batch=f"{checkpoint}/{batch_id}")
 
-def _trigger(writer, available_now: bool, interval: str):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    writer = articles.writeStream.foreachBatch(publish).option("checkpointLocation", f"{checkpoint}/records")
+    return _trigger(writer, available_now, interval).start()
 
 
-def start_upload_publisher(spark: SparkSession, uploads_path: str, log_path: str, quarantine_path: str,
+def start_upload_publisher(spark: SparkSession, uploads_path: str | DataFrame, log_path: str, quarantine_path: str,
                            checkpoint: str, available_now: bool = False, interval: str = "10 seconds",
                            max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Publish upload files as they arrive: records to the log (by topic), rejected files to quarantine."""
     files = parquet_stream(spark, uploads_path, UPLOAD_FILES_SCHEMA, max_files_per_trigger)
     published = ingest.stamped_uploads(files)
     rejected = ingest.quarantined_uploads(files)
-    q1 = _trigger(_by_topic(published, "path", "pos").writeStream.format("parquet").partitionBy("topic")
-                  .option("path", log_path).option("checkpointLocation", f"{checkpoint}/records"),
-                  available_now, interval).start()
+    q1 = _start_publishing(published, log_path, ("path", "pos"), checkpoint, available_now, interval)
     q2 = _trigger(rejected.writeStream.format("parquet")
                   .option("path", quarantine_path).option("checkpointLocation", f"{checkpoint}/rejects"),
                   available_now, interval).start()
     return [q1, q2]
 
 
-def start_submission_publisher(spark: SparkSession, submissions_path: str, log_path: str, quarantine_path: str,
+def start_submission_publisher(spark: SparkSession, submissions_path: str | DataFrame, log_path: str, quarantine_path: str,
                                checkpoint: str, available_now: bool = False, interval: str = "10 seconds",
                                max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Publish form posts as they arrive: valid ones to the log (by topic), invalid ones to quarantine."""
     posts = parquet_stream(spark, submissions_path, SUBMISSIONS_SCHEMA, max_files_per_trigger)
     published = ingest.publish_submissions(posts)
     invalid = ingest.validate_submissions(posts).where(~F.col("valid")).select("sub_id", "errors")
-    q1 = _trigger(_by_topic(published, "sub_id").writeStream.format("parquet").partitionBy("topic")
-                  .option("path", log_path).option("checkpointLocation", f"{checkpoint}/records"),
-                  available_now, interval).start()
+    q1 = _start_publishing(published, log_path, ("sub_id",), checkpoint, available_now, interval)
     q2 = _trigger(invalid.writeStream.format("parquet")
                   .option("path", quarantine_path).option("checkpointLocation", f"{checkpoint}/rejects"),
                   available_now, interval).start()
@@ -95,7 +89,7 @@ def _merge_articles(table_path: str, quarantine_path: str):
     return merge
 
 
-def start_article_decoder(spark: SparkSession, log_path: str, table_path: str, quarantine_path: str,
+def start_article_decoder(spark: SparkSession, log_path: str | DataFrame, table_path: str, quarantine_path: str,
                           checkpoint: str, available_now: bool = False, interval: str = "10 seconds",
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Decode new log records into the article table keyed by ``seq``; rejects to quarantine with reason."""
@@ -105,7 +99,37 @@ def start_article_decoder(spark: SparkSession, log_path: str, table_path: str, q
     return _trigger(writer, available_now, interval).start()
 
 
-def start_feed(spark: SparkSession, log_path: str, directory: DataFrame, table_path: str, quarantine_path: str,
+BROKER_KEY = ("topic", "partition", "offset")
+
+
+def _merge_deliveries(table_path: str, quarantine_path: str):
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        once = batch.dropDuplicates(BROKER_KEY).withColumn("seq", F.lit(None).cast("bigint")).persist()
+        try:
+            articles = records.decoded_articles(once, keep=BROKER_KEY, deduplicate=False).drop("seq")
+            sinks.keyed_merge(articles, table_path, *BROKER_KEY)
+            rejects = records.rejects(once, deduplicate=False, keep=BROKER_KEY).drop("seq")
+            sinks.keyed_merge(rejects, quarantine_path, *BROKER_KEY)
+        finally:
+            once.unpersist()
+
+    return merge
+
+
+def start_broker_decoder(deliveries: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
+                         available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
+    """Decode a message broker's stream (``topic, partition, offset, value`` in bytes, as Spark's Kafka source gives it).
+
+    Articles and rejects are stored with their topic, partition and offset, each once, however often and in
+    whatever order records are delivered.
+    """
+    texts = deliveries.select(*BROKER_KEY, F.col("value").cast("string").alias("value"))
+    writer = texts.writeStream.foreachBatch(_merge_deliveries(table_path, quarantine_path)).option(
+        "checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
+def start_feed(spark: SparkSession, log_path: str | DataFrame, directory: DataFrame, table_path: str, quarantine_path: str,
                checkpoint: str, available_now: bool = False, interval: str = "10 seconds",
                max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the registered-accounts feed current: a stream-static semi join with the directory."""
@@ -121,7 +145,7 @@ def _start_counts(rows: DataFrame, counts_path: str, checkpoint: str,
     return _trigger(writer, available_now, interval).start()
 
 
-def start_field_counts(spark: SparkSession, log_path: str, field: str, counts_path: str, checkpoint: str,
+def start_field_counts(spark: SparkSession, log_path: str | DataFrame, field: str, counts_path: str, checkpoint: str,
                        available_now: bool = False, interval: str = "10 seconds",
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep valid-record counts per exact value of ``field`` (category or byline) current."""
@@ -130,7 +154,7 @@ def start_field_counts(spark: SparkSession, log_path: str, field: str, counts_pa
     return _start_counts(values.select("seq", field), counts_path, checkpoint, available_now, interval)
 
 
-def start_entry_counts(spark: SparkSession, log_path: str, counts_path: str, checkpoint: str,
+def start_entry_counts(spark: SparkSession, log_path: str | DataFrame, counts_path: str, checkpoint: str,
                        available_now: bool = False, interval: str = "10 seconds",
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep raw message counts per topic current, malformed messages included."""
@@ -138,7 +162,7 @@ def start_entry_counts(spark: SparkSession, log_path: str, counts_path: str, che
     return _start_counts(stream.select("seq", "topic"), counts_path, checkpoint, available_now, interval)
 
 
-def start_hourly_category_counts(spark: SparkSession, log_path: str, counts_path: str, checkpoint: str,
+def start_hourly_category_counts(spark: SparkSession, log_path: str | DataFrame, counts_path: str, checkpoint: str,
                                  available_now: bool = False, interval: str = "10 seconds",
                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Hourly counts per category by stamped time; records arriving over a day late are left out.

@@ -17,16 +17,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _stored(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).select(*columns)
-    except Exception:
-        return None
+from pressroom.sources.tables import read_if_stored
 
 
 SEQ_BUCKET = "seq_bucket"
 SEQ_BUCKET_WIDTH = 1 << 20
+#: So many tasks write to a range at most.
+WRITERS = 8
 
 
 def seq_bucket(key: str) -> Column:
@@ -34,26 +31,29 @@ def seq_bucket(key: str) -> Column:
     return F.floor(F.col(key) / SEQ_BUCKET_WIDTH).cast("bigint")
 
 
-def keyed_merge(rows: DataFrame, path: str, key: str = "seq") -> None:
-    """Append the rows of ``rows`` whose ``key`` is not yet in the Parquet table at ``path``.
+def keyed_merge(rows: DataFrame, path: str, *keys: str) -> None:
+    """Append the rows of ``rows`` whose keys (``seq`` by default) are not yet in the Parquet table at ``path``.
 
-    The table is partitioned by ``seq_bucket`` (ranges of the key).  Before the
-    anti join, the stored side is restricted to the buckets this batch touches
+    The table is partitioned by ranges of the last key, a number that grows in the order of
+    arrival.  Before the anti join, the stored side is restricted to the ranges this batch touches
     - a short list, fetched to the driver - so Parquet partition pruning keeps
-    the cost of a merge proportional to the batch, not to the whole table.
+    the cost of a merge proportional to the batch, not to the whole table.  Writers
+    are spread by range and a hash of the keys, so each opens few files.
     """
+    keys = keys or ("seq",)
     spark = rows.sparkSession
-    keyed = rows.withColumn(SEQ_BUCKET, seq_bucket(key))
-    stored = _stored(spark, path, [SEQ_BUCKET, key])
-    if stored is None:
-        new = keyed
-    else:
+    keyed = rows.withColumn(SEQ_BUCKET, seq_bucket(keys[-1]))
+    stored = read_if_stored(spark, path)
+    new = keyed
+    if stored is not None:
         touched = [r[0] for r in keyed.select(SEQ_BUCKET).distinct().collect()]
         if not touched:
             return
-        nearby = stored.where(F.col(SEQ_BUCKET).isin(touched))
-        new = keyed.join(nearby, [SEQ_BUCKET, key], "left_anti")
-    new.write.mode("append").partitionBy(SEQ_BUCKET).parquet(path)
+        nearby = stored.select(SEQ_BUCKET, *keys).where(F.col(SEQ_BUCKET).isin(touched))
+        new = keyed.join(nearby, [SEQ_BUCKET, *keys], "left_anti")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = new.repartition(parts, SEQ_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(WRITERS)))
+    spread.write.mode("append").partitionBy(SEQ_BUCKET).parquet(path)
 
 
 def read_keyed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -80,9 +80,8 @@ def delta_counts(path: str, keys: list[str]) -> Callable[[DataFrame, int], None]
 
 def read_counts(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
     """Current totals from a table of records, or of delta counts: each (key, batch) counted once."""
-    try:
-        stored = spark.read.parquet(path)
-    except Exception:
+    stored = read_if_stored(spark, path)
+    if stored is None:
         return spark.createDataFrame([], schema)
     if "batch_id" not in stored.columns:
         return stored.groupBy(*keys).agg(F.count("*").alias("n"))

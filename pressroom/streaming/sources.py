@@ -24,7 +24,10 @@ SUBMISSIONS_SCHEMA = (
 EVENT_TIME = "_event_time"
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def parquet_stream(spark: SparkSession, path: str | DataFrame, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files as a stream; a streaming DataFrame from any other source is taken as it is."""
+    if isinstance(path, DataFrame):
+        return path
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -35,7 +38,7 @@ def parquet_stream(spark: SparkSession, path: str, schema: str, max_files_per_tr
     return reader.parquet(path)
 
 
-def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+def log_stream(spark: SparkSession, path: str | DataFrame, max_files_per_trigger: int | None = None,
                copies_within: str | None = "1 day") -> DataFrame:
     """The article log as a stream.
 
