@@ -1,14 +1,9 @@
 """Connected groups of accounts and bylines.
 
 The graph has a node per topic account and per distinct byline; each valid
-record links its topic's account to its byline.  Components are found by
-min-label propagation over the distinct edges: every account starts with its
-own id as label, bylines take the smallest label of their accounts, accounts
-the smallest label of their bylines, until no label changes.  Each round is two
-joins and two grouped minimums over the edge table - whose size is the number
-of distinct (account, byline) pairs, not the number of articles - and the
-labels are checkpointed every round to keep the plan short.  The loop runs
-until the labels are stable; the driver only sees one count per round.
+record links its topic's account to its byline.  Components are found over the
+distinct edges, whose number is that of distinct (account, byline) pairs, not of
+articles, in a number of rounds that grows with the logarithm of the largest group.
 """
 
 from __future__ import annotations
@@ -18,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pressroom.functions.stamps import topic_account
 from pressroom.operators import records as R
-from pressroom.session import ensure_checkpoint_dir
+from pressroom.operators.components import connected_components
 
 
 def byline_edges(log: DataFrame) -> DataFrame:
@@ -33,25 +28,12 @@ def byline_edges(log: DataFrame) -> DataFrame:
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """``publisher_name, component, n_accounts`` for every byline node."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.select("account").distinct().select("account", F.col("account").alias("label")).checkpoint()
-    while True:
-        byline_labels = edges.join(labels, "account").groupBy("byline").agg(F.min("label").alias("label"))
-        updated = (
-            edges.join(byline_labels, "byline").groupBy("account").agg(F.min("label").alias("new_label"))
-            .join(labels, "account")
-            .select("account", F.least("label", "new_label").alias("label"), (F.col("new_label") < F.col("label")).alias("_changed"))
-            .checkpoint()
-        )
-        changed = updated.where("_changed").count()
-        labels = updated.select("account", "label")
-        if changed == 0:
-            break
-    byline_labels = edges.join(labels, "account").groupBy("byline").agg(F.min("label").alias("component"))
-    sizes = labels.groupBy(F.col("label").alias("component")).agg(F.count("*").alias("n_accounts"))
-    return byline_labels.join(sizes, "component").select(
-        F.col("byline").alias("publisher_name"), "component", "n_accounts"
+    """``publisher_name, component, n_accounts`` for every byline; a group is named by its smallest account."""
+    # Accounts come before bylines, so the smallest node of a group is an account.
+    account = F.struct(F.lit(0).alias("kind"), F.col("account").alias("account"), F.lit("").alias("byline"))
+    byline = F.struct(F.lit(1).alias("kind"), F.lit(0).cast("bigint").alias("account"), F.col("byline").alias("byline"))
+    nodes = connected_components(edges.select(account.alias("u"), byline.alias("v"))).select(
+        "node.*", F.col("component.account").alias("component")
     )
+    sizes = nodes.where("kind = 0").groupBy("component").agg(F.count("*").alias("n_accounts"))
+    return nodes.where("kind = 1").join(sizes, "component").select(F.col("byline").alias("publisher_name"), "component", "n_accounts")

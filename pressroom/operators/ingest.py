@@ -19,11 +19,12 @@ input yields identical records.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressroom.functions import json as J
 from pressroom.functions import stamps as S
+from pressroom.operators.quality import digest
 
 STAMP_KEYS = ("news_id", "date_time", "publisher_id")
 FORM_FIELDS = ("title", "content", "category", "publisher_name")
@@ -247,10 +248,8 @@ def duplicate_submissions(posts: DataFrame, window_seconds: int = 60) -> DataFra
     bounded by the group's active time, not its number of posts - and a join
     of the posts with their block's outcome.
     """
-    from pyspark.sql import Window
-
     width = window_seconds * 1_000_000
-    group = F.struct(F.col("user_id"), *[F.col(f) for f in FORM_FIELDS]).alias("_group")
+    group = F.struct("user_id", digest(*[F.col(f) for f in FORM_FIELDS]).alias("fields")).alias("_group")
     epoch = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     micros = F.timestamp_diff("MICROSECOND", epoch, F.col("submitted_at"))
     timed = posts.select(group, "sub_id", micros.alias("_us")).withColumn("_block", F.floor(F.col("_us") / width))

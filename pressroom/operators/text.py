@@ -69,14 +69,21 @@ def corpus_lemmas(log: DataFrame, stop_words: DataFrame, lemma_table: DataFrame,
 
 
 def text_summaries(log: DataFrame, stop_words: DataFrame, lemma_table: DataFrame) -> DataFrame:
-    """Per valid record: its content lemmas in order, joined by single spaces ('' without terms, NULL for NULL)."""
+    """Per valid record: its content lemmas in order, joined by single spaces ('' without terms, NULL for NULL).
+
+    An article's first row is an anchor that no filter drops, so articles without terms are kept in the same pass.
+    """
     texts = field_text(log, "content")
-    lemmas = corpus_lemmas(log, stop_words, lemma_table)
-    joined = lemmas.groupBy("seq").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "lemma"))), lambda s: s["lemma"]), " ").alias("_summary")
-    )
-    return texts.join(joined, "seq", "left").select(
-        "seq", F.when(F.col("text").isNotNull(), F.coalesce("_summary", F.lit(""))).alias("summary")
+    tokens = F.concat(F.array(F.lit("")), F.coalesce(X.tokens(F.col("text")), F.array().cast("array<string>")))
+    rows = texts.select("seq", F.col("text").isNull().alias("_empty"), F.posexplode(tokens).alias("pos", "token"))
+    rows = rows.select("seq", "_empty", "pos", X.strip_clitic(F.col("token")).alias("term"))
+    kept = rows.where((F.col("pos") == 0) | X.is_letters(F.col("term")))
+    terms = kept.join(stop_words.select(F.col("word").alias("term")), "term", "left_anti")
+    lemmas = lemmas_of(terms, lemma_table, ("_empty",))
+    in_order = F.array_sort(F.collect_list(F.when(F.col("pos") > 0, F.struct("pos", "lemma"))))
+    summary = F.array_join(F.transform(in_order, lambda s: s["lemma"]), " ")
+    return lemmas.groupBy("seq").agg(F.max("_empty").alias("_empty"), summary.alias("summary")).select(
+        "seq", F.when(~F.col("_empty"), F.col("summary")).alias("summary")
     )
 
 

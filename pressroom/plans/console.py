@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pressroom.operators import feeds, records, stats
 from pressroom.plans.sql import DECODED, RECORDS, VALID, nullable_articles, with_ctes
+from pressroom.session import fresh_path
 from pressroom.sources import tables as T
 
 KEYWORD_CATEGORY = "Politics"
@@ -15,9 +16,11 @@ PAGE_SIZE = stats.DEFAULT_PAGE_SIZE
 PREVIEW_ROWS = 10
 
 
-def decode_articles(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid log records decoded into the seven typed article fields, with defaults."""
-    return records.article_table(T.article_log(spark, folder))
+def decode_articles(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
+    """Valid log records decoded into the seven typed article fields, with defaults; rejects go to the quarantine table."""
+    log = T.article_log(spark, folder)
+    records.rejects(log).write.parquet(quarantine_path or fresh_path(spark, "quarantine"))
+    return records.article_table(log)
 
 
 def log_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,8 +37,12 @@ def registered_feed(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.registered_feed(T.article_log(spark, folder), T.publishers(spark, folder))
 
 
-def all_news_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.all_news_feed(T.article_log(spark, folder), T.publishers(spark, folder), CATEGORY)
+def all_news_feed(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
+    """The combined feed of registered accounts; their rejected records go to the quarantine table."""
+    log, accounts = T.article_log(spark, folder), T.publishers(spark, folder)
+    rejects = records.rejects(feeds.registered_records(log, accounts))
+    rejects.write.parquet(quarantine_path or fresh_path(spark, "quarantine"))
+    return feeds.all_news_feed(log, accounts, CATEGORY)
 
 
 def profile_feed(spark: SparkSession, folder: str) -> DataFrame:

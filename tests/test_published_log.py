@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pressroom.functions.json import ARTICLE_FIELDS
-from pressroom.operators import curation, records, stats
-from pressroom.plans import discovery, feeds, ingest
+from pressroom.operators import curation, graph, records, stats
+from pressroom.plans import console, discovery, feeds, ingest
 from pressroom.session import fresh_path
 from pressroom.sources import log_store
 from pressroom.sources.tables import read_if_stored
@@ -104,6 +104,23 @@ def test_unreadable_tables_are_no_missing_tables(spark):
         read_if_stored(spark, path)
 
 
+@pytest.mark.parametrize("job", [console.decode_articles, feeds.all_news_feed])
+def test_rejects_are_stored(spark, job):
+    path = fresh_path(spark, "rejects")
+    job(spark, folder("odd"), path)
+    stored = spark.read.parquet(path)
+    every = {tuple(r) for r in console.log_rejects(spark, folder("odd")).collect()}
+    found = {tuple(r) for r in stored.select("seq", "topic", "value", "reason").collect()}
+    assert found and found <= every
+    assert job is feeds.all_news_feed or found == every
+
+
+def test_long_chains_take_few_rounds(spark):
+    links = [(i, f"b{i + j:04}") for i in range(1000) for j in (0, 1)]
+    found = graph.components(spark.createDataFrame(links, "account LONG, byline STRING")).collect()
+    assert {(r["component"], r["n_accounts"]) for r in found} == {(0, 1000)} and len(found) == 1001
+
+
 def test_matrix_has_no_limit_of_categories(spark):
     log = log_of(spark, [json.dumps({"publisher_name": f"p{i % 2}", "category": f"c{i}"}) for i in range(30)])
     limit = spark.conf.get("spark.sql.pivotMaxValues")
