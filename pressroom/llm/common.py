@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pressroom.session import fresh_path
 from pressroom.sources.tables import read_table
@@ -16,6 +17,11 @@ def columns_of(spark: SparkSession, folder: str, table: str, *columns: str) -> D
     return read_table(spark, folder, table).select(*columns)
 
 
+def all_columns(df: DataFrame) -> list[Column]:
+    """The columns of ``df``, quoted, so that a name may hold dots."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in df.columns]
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared folder and read it back.
 

@@ -48,14 +48,19 @@ def test_simhash_groups_equal_brute_force(spark):
 
 def shingle_set(line):
     words = re.findall(r"[^\W_]+", line.lower())
-    return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+    return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
 
 
 def test_repeated_lines_equal_brute_force(spark):
     rng = random.Random(2)
     lines = [text(rng, rng.choice([3, 8, 60])) for _ in range(60)]
     lines += [" ".join(["start", *line.split()[1:]]) for line in lines]
-    rows = [(i, "\n".join(rng.sample(lines, 5))) for i in range(60)] + [(90, None), (91, "")]
+    lines += ["All rights reserved.", "all rights (reserved)", "--", ""]
+    # A large group of lines that differ by a word, and a chain in which only neighbours are similar.
+    group = text(rng, 60).split()
+    lines += [" ".join([*group[:i], "x", *group[i + 1 :]]) for i in range(60)]
+    lines += [" ".join(group[i : i + 40]) for i in range(20)]
+    rows = [(i, "\n".join(rng.sample(lines, 5))) for i in range(160)] + [(190, None), (191, "")]
     seen, expected = [], {}
     for doc_id, t in rows:
         kept = []
