@@ -169,9 +169,10 @@ def analysis_columns(log: DataFrame) -> DataFrame:
 
 def rejects(log: DataFrame, deduplicate: bool = True, keep: tuple[str, ...] = ("topic",)) -> DataFrame:
     """Records whose value is not one JSON object with distinct keys: ``seq, topic, value, reason``."""
-    values = J.single_value_array("value")
-    reasons = J.allow_repeated_keys(log).select("seq", *keep, "value", J.reject_reason(F.col("value"), values).alias("reason"))
-    return _once_per_seq(reasons, deduplicate).where(F.col("reason").isNotNull())
+    parsed = J.allow_repeated_keys(log).select("seq", *keep, "value", J.single_value_array("value").alias("_values"))
+    # A generator keeps the optimizer from copying the parse into the filter, once for each use.
+    reason = F.explode(F.array(J.reject_reason("value", F.col("_values")))).alias("reason")
+    return _once_per_seq(parsed.select("seq", *keep, "value", reason), deduplicate).where(F.col("reason").isNotNull())
 
 
 def document_keys(log: DataFrame) -> DataFrame:
