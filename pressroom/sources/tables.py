@@ -3,6 +3,7 @@
 A *table folder* holds one Parquet data set per table, named ``<table>.parquet``:
 
 * ``article_log``  - the published log: ``seq, topic, log_partition, log_offset, log_time, value``
+* ``topical_log``  - a log of the same columns whose articles are worded by theme
 * ``upload_files`` - uploaded article files: ``path, body, user_id, received_at``
 * ``submissions``  - web form posts
 * ``publishers``   - the publisher directory: ``user_id, username``
@@ -15,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 ARTICLE_LOG = "article_log"
+TOPICAL_LOG = "topical_log"
 UPLOAD_FILES = "upload_files"
 SUBMISSIONS = "submissions"
 PUBLISHERS = "publishers"
@@ -23,7 +25,7 @@ LEMMAS = "lemmas"
 LEXICON = "lexicon"
 CATEGORY_NAMES = "category_names"
 
-TABLES = (ARTICLE_LOG, UPLOAD_FILES, SUBMISSIONS, PUBLISHERS, STOP_WORDS, LEMMAS, LEXICON, CATEGORY_NAMES)
+TABLES = (ARTICLE_LOG, TOPICAL_LOG, UPLOAD_FILES, SUBMISSIONS, PUBLISHERS, STOP_WORDS, LEMMAS, LEXICON, CATEGORY_NAMES)
 
 ARTICLE_LOG_SCHEMA = (
     "seq BIGINT, topic STRING, log_partition INT, log_offset BIGINT, log_time TIMESTAMP_NTZ, value STRING"
@@ -69,6 +71,10 @@ def article_log(spark: SparkSession, folder: str) -> DataFrame:
     return spread_by_key(read_table(spark, folder, ARTICLE_LOG), "seq")
 
 
+def topical_log(spark: SparkSession, folder: str) -> DataFrame:
+    return spread_by_key(read_table(spark, folder, TOPICAL_LOG), "seq")
+
+
 def upload_files(spark: SparkSession, folder: str) -> DataFrame:
     return spread_by_key(read_table(spark, folder, UPLOAD_FILES), "path")
 
