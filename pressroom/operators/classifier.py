@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pressroom.functions.text import TOKEN_PATTERN
 from pressroom.operators import records as R
+from pressroom.session import ensure_checkpoint_dir
 
 FEATURES = 1 << 18
 
@@ -53,16 +54,19 @@ def fit(training: DataFrame) -> PipelineModel:
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """``seq, category, predicted_category, confidence`` for ``rows`` (seq, category, text)."""
     labels = model.stages[0].labels
-    scored = model.transform(rows.withColumn("category", F.coalesce("category", F.lit(""))))
+    # The model's first stage wants a category to look up; the given one is kept as it is.
+    scored = model.transform(rows.withColumnRenamed("category", "_given").withColumn("category", F.lit("")))
     to_name = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)
-    named = to_name.transform(scored)
-    return named.select("seq", "predicted_category", F.array_max(vector_to_array("probability")).alias("confidence"))
+    confidence = F.array_max(vector_to_array("probability")).alias("confidence")
+    return to_name.transform(scored).select("seq", F.col("_given").alias("category"), "predicted_category", confidence)
 
 
 def label_outside_vocabulary(log: DataFrame, names: DataFrame) -> DataFrame:
-    """Predicted categories for valid records whose category is missing or not a vocabulary name."""
-    texts = labelled_texts(log, names)
+    """Predicted categories for valid records whose category is missing or not a vocabulary name.
+
+    The texts are stored once, since every step of fitting reads them.
+    """
+    ensure_checkpoint_dir(log.sparkSession)
+    texts = labelled_texts(log, names).checkpoint()
     model = fit(texts.where("in_vocabulary"))
-    unknown = texts.where(~F.col("in_vocabulary"))
-    predicted = predict(model, unknown.select("seq", "category", "text"))
-    return unknown.select("seq", "category").join(predicted, "seq")
+    return predict(model, texts.where(~F.col("in_vocabulary")).select("seq", "category", "text"))

@@ -7,7 +7,8 @@ file streams from its parent folder with a file-name filter.
 
 from __future__ import annotations
 
-import os
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,13 +32,19 @@ def parquet_stream(spark: SparkSession, path: str | DataFrame, schema: str, max_
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    local = "://" not in path or path.startswith("file:")
-    plain = path[len("file:"):] if path.startswith("file:") else path
-    if local and os.path.isfile(plain):
-        return reader.option("pathGlobFilter", os.path.basename(plain)).parquet(os.path.dirname(plain))
+    parent, _, name = path.rstrip("/").rpartition("/")
+    if parent and _is_one_file(spark, path, schema):
+        return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(path)
 
 
+def _is_one_file(spark: SparkSession, path: str, schema: str) -> bool:
+    """Whether ``path`` is a file itself and no folder, in any store that Spark reads."""
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    without_store = re.sub(r"^[\w.+-]+:(//[^/]*)?", "", path).strip("/")
+    return len(files) == 1 and unquote(files[0]).endswith("/" + without_store)
+
+
 def log_stream(spark: SparkSession, path: str | DataFrame, max_files_per_trigger: int | None = None,
                copies_within: str | None = "1 day") -> DataFrame:
     """The article log as a stream.

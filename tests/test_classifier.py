@@ -32,7 +32,7 @@ def test_learns_separable_categories(spark):
     train = spark.createDataFrame(_rows(30, 0), "seq BIGINT, category STRING, text STRING")
     test = spark.createDataFrame(_rows(10, 1000), "seq BIGINT, category STRING, text STRING")
     model = classifier.fit(train)
-    predicted = classifier.predict(model, test).join(test.select("seq", "category"), "seq")
+    predicted = classifier.predict(model, test).drop("category").join(test.select("seq", "category"), "seq")
     accuracy = predicted.agg(F.avg((F.col("predicted_category") == F.col("category")).cast("double"))).first()[0]
     assert accuracy >= 0.95
 
@@ -43,7 +43,7 @@ def test_held_out_accuracy_not_below_majority(spark):
     known = texts.where("in_vocabulary")
     train, test = known.randomSplit([0.8, 0.2], seed=11)
     model = classifier.fit(train)
-    predicted = classifier.predict(model, test.select("seq", "category", "text")).join(test.select("seq", "category"), "seq")
+    predicted = classifier.predict(model, test.select("seq", "category", "text")).drop("category").join(test.select("seq", "category"), "seq")
     accuracy = predicted.agg(F.avg((F.col("predicted_category") == F.col("category")).cast("double"))).first()[0]
     majority = test.groupBy("category").count().agg(F.max("count")).first()[0] / test.count()
     assert accuracy >= majority - 0.05
@@ -56,3 +56,5 @@ def test_labels_every_record_outside_the_vocabulary(spark):
     assert got.count() == texts.where(~F.col("in_vocabulary")).count()
     names = {r.name for r in T.category_names(spark, path).collect()}
     assert {r.predicted_category for r in got.select("predicted_category").distinct().collect()} <= names
+    missing = texts.where("category IS NULL").count()
+    assert missing and got.where("category IS NULL").count() == missing

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pressroom.operators import records, stats
 from pressroom.plans import console, feeds, ingest, quality, streams
 from pressroom.sources import tables as T
 from pressroom.streaming import jobs
+from pressroom.streaming.sources import parquet_stream
 from tests.conftest import folder, normalise
 
 
@@ -174,3 +176,15 @@ def test_upload_publisher_restart_equals_batch(spark):
     assert rows(got) == rows(want)
     rejected = {r.path for r in spark.read.parquet(f"{base}/quarantine").collect()}
     assert rejected == {r.path for r in ingest.upload_rejects(spark, folder("odd")).collect()}
+
+
+@pytest.mark.parametrize("prefix", ["", "file:", "file://"])
+def test_tables_stored_as_a_file_or_a_folder_stream_alike(spark, prefix):
+    stored = os.path.join(tempfile.mkdtemp(prefix="pressroom-tests-"), "entry log.parquet")
+    spark.read.parquet(T.table_path(folder("odd"), T.ARTICLE_LOG)).limit(50).coalesce(1).write.parquet(stored)
+    part = next(name for name in os.listdir(stored) if name.endswith(".parquet"))
+    for path in (stored, os.path.join(stored, part)):
+        stream = parquet_stream(spark, prefix + path, T.ARTICLE_LOG_SCHEMA)
+        name = f"seen_{uuid.uuid4().hex}"
+        stream.writeStream.format("memory").queryName(name).trigger(availableNow=True).start().awaitTermination()
+        assert spark.table(name).count() == 50
