@@ -77,14 +77,16 @@ class WordIds(dict):
     """Token ids, as packed 32-bit numbers, of words between blanks.
 
     The tokenizer splits at white space, so a text's ids are those of its words
-    in order.  It also lowers letters and splits off punctuation; plain Latin
-    words are therefore looked up in lower case and without the punctuation
-    behind them, and new ones are encoded many at a time: each of them ends with
-    a token that ends a word.
+    in order.  It also lowers letters and splits off digits, punctuation and
+    English endings such as 's.  Plain Latin text is split in the same way at once,
+    and new units are encoded many at a time: each of them ends with a token that
+    ends a word.  Words with other characters go to the tokenizer itself.
     """
 
-    #: Letters, then ASCII punctuation but for ' and <, which can start something else.
-    plain = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=-@\[-`{-~]*)")
+    #: Characters that are not plain text, and what may start a special token.
+    other = re.compile(r"[^\n -~À-ÖØ-öø-ÿ\u2010-\u2027]|<\|")
+    #: In lower-case plain text: an ending, a digit or a run of punctuation.
+    mark = re.compile(r"[^a-zß-öø-ÿ \n](?:(?<=')(?:s|t|re|ve|m|ll|d)|(?<=\d)|(?<=\D)[!-/:-@\[-`{-~\u2010-\u2027]*)")
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
@@ -97,23 +99,26 @@ class WordIds(dict):
         self[word] = packed = np.array(ids, dtype="<u4").tobytes()
         return packed
 
-    def learn(self, words: set[str]) -> None:
-        """Make sure that all ``words`` are known."""
+    def units(self, text: str) -> list[str]:
+        """What the tokenizer splits ``text`` into; words that are not plain stay whole."""
+        if not self.other.search(text):
+            return self.mark.sub(r" \g<0> ", text.lower()).replace("\n", " ").split(" ")
+        words = text.replace("\n", " ").split(" ")
+        return [unit for word in words for unit in ([word] if self.other.search(word) else self.units(word))]
+
+    def learn(self, units: set[str]) -> None:
+        """Make sure that all plain ``units`` are known."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        split = [(word, m[1].lower(), m[2]) for word in words - self.keys() if (m := self.plain.fullmatch(word))]
-        if new := list({stem for _, stem, _ in split} - self.keys()):
+        if new := [unit for unit in units - self.keys() if unit and not self.other.search(unit)]:
             ids = np.array(self.words.encode_ordinary("\0".join(new) + "\0"), dtype="<u4")
-            ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
-            packed = ids.tobytes()
-            self.update(zip(new, map(packed.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist()))))
-        for word, stem, mark in split:
-            self[word] = self[stem] + self[mark] if mark else self[stem]
+            ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            self.update(zip(new, map(ids.tobytes().__getitem__, map(slice, [0, *ends[:-1]], ends))))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        self.learn(set().union(*words))
-        return [np.frombuffer(b"".join(map(self.__getitem__, w)), dtype="<u4") for w in words]
+        units = list(map(self.units, texts))
+        self.learn(set().union(*units))
+        return [np.frombuffer(b"".join(map(self.__getitem__, u)), dtype="<u4") for u in units]
 
 
 @cache

@@ -129,6 +129,16 @@ def test_word_ids_equal_the_tokenizer():
     assert [i.tolist() for i in ids.encode(texts)] == expected
 
 
+def test_ids_of_any_mixture_of_characters_equal_the_tokenizer():
+    ids = packing.word_ids(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
+    rng = random.Random(5)
+    plain, other = "abestmdlrvESTM''_-.,!<|>019 \n éÉßÿ’–…", "²½ªµ\t\r\x00\xa0×÷İıΣσς中अि\u0301\u2028ſ"
+    texts = ["".join(rng.choices(plain + other * (i % 2), k=rng.randint(0, 60))) for i in range(3000)]
+    texts += ["<|endoftext|> it's I'LL 'tis ,'s ''s 's's don't_x", "word" * 5000]
+    expected = ids.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [found.tolist() for found in ids.encode(texts)] == [e.ids for e in expected]
+
+
 def test_packing_keeps_every_token(spark):
     rng = random.Random(4)
     rows = [(i, text(rng, rng.choice([1, 40, 300, 3000]))) for i in range(60)] + [(90, None), (91, ""), (5, "again")]
