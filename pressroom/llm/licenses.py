@@ -49,7 +49,7 @@ TEMPLATES = {
 }
 #: Share of a template's words that a block must contain.
 CONTAINMENT = 0.9
-#: Blocks have so many words and start half as far apart, so any notice of half a block lies within one.
+#: Blocks have so many words, or twice those of the longest template, and start half as far apart, so any notice lies within one.
 BLOCK_WORDS = 128
 
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -109,6 +109,7 @@ def scan_licenses(
     sets = {label: set(words_of(text)) for label, text in templates.items()}
     number = {word: i for i, word in enumerate(sorted(set().union(*sets.values())))}
     in_order = {label: words_of(text) for label, text in templates.items()}
+    half = max([BLOCK_WORDS // 2, *map(len, in_order.values())])
     nested = [
         (label, other, telling_part(in_order[label], in_order[other]), in_order[other])
         for label in sets for other in sets if sets[other] > sets[label]
@@ -120,7 +121,6 @@ def scan_licenses(
             out = []
             for doc_id, text in rows.itertuples(index=False):
                 words = words_of(text)
-                half = BLOCK_WORDS // 2
                 halves = [set(map(number.get, words[at : at + half])) for at in range(0, len(words), half)]
                 blocks = [
                     {"start": i * half, "words": sorted((a | b) - {None})}
@@ -177,7 +177,7 @@ def scan_licenses(
     stands_apart = lambda n, m: F.exists(
         "apart",
         lambda a: (a["label"] == n["label"]) & (a["other"] == m["label"])
-        & (a["at"] >= n["start"]) & (a["at"] < n["start"] + BLOCK_WORDS),
+        & (a["at"] >= n["start"]) & (a["at"] < n["start"] + 2 * half),
     )
     longest = F.filter(
         "notices",

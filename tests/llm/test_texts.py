@@ -53,6 +53,14 @@ def test_notice_blocks_equal_a_plain_count(spark):
     assert got == expected and 0 < len(got) < 5
 
 
+def test_long_templates_are_found_wherever_they_start(spark):
+    clause = " ".join(f"clause{i}" for i in range(200))
+    texts = ["word " * before + clause + " word" * 300 for before in (0, 63, 100, 199, 201, 350)]
+    found = licenses.scan_licenses(documents(spark, *texts, clause[: len(clause) // 2]), templates={"own": clause}).collect()
+    best = {r["doc_id"]: max((n["share"] for n in r["notices"]), default=None) for r in found}
+    assert best == dict.fromkeys(range(6), 1.0) | {6: None}
+
+
 def test_quality_learns_shouting(spark):
     calm = [f"the text number {i} speaks calmly of {i * 7} different things and ends" for i in range(120)]
     loud = [t.upper() + "!!! $$$" for t in calm[:60]]
