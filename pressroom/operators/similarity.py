@@ -1,23 +1,19 @@
 """Near-duplicate articles: pairs whose content word sets nearly coincide.
 
 1. Word sets: the distinct tokens of each valid record's content (records with
-   fewer than ``min_words`` are left out).  Records with *identical* word sets
-   are collapsed first, keyed by a digest of the sorted set, so a group of
-   copies is handled once however large it is.
-2. MinHash signatures of ``bands * rows`` values per set, computed
-   vectorised with numpy inside a pandas UDF (one hash per word, then cheap
-   universal re-hashing over whole batches), so the cost is linear in words.
-3. Banding (LSH): each set emits one key per band; sets sharing a band key are
-   candidates.  This is an equi-join on ``(band, key)`` - no cross product.
-   With 30 bands of 7 rows a pair at similarity 0.8 is missed with
-   probability 9e-4 and one at 0.9 with probability 3e-9, while a pair at 0.3
-   becomes a candidate with probability 0.007, which keeps the candidate list
-   close to the true pairs even for prose with a small vocabulary.
-4. Candidates are verified with the exact Jaccard similarity of the two sets,
-   so every reported pair and similarity is exact; pairs below ``threshold``
-   are dropped.
-5. Pairs of sets expand to pairs of records; records sharing one set pair up
-   with similarity 1.
+   fewer than ``min_words`` are left out), as 64-bit hashes.  Records with
+   *identical* word sets are collapsed first, so a group of copies is compared
+   once however large it is.
+2. Banding (LSH): each set has ``HASHES`` MinHash values, and each of its
+   ``bands`` keys combines ``rows`` of them.  Sets that share a key are
+   candidates, found by an equi-join.  With 100 bands of 16 rows a pair at
+   similarity 0.8 is missed with probability 0.06 and one at 0.9 with less than
+   1e-6.  A pair at 0.3 becomes a candidate with probability 4e-7, so candidates
+   stay close to the true pairs even for prose with a small vocabulary.
+3. Candidates are first compared by a sketch of four numbers, which never drops
+   a pair of similar sets, and then verified with the exact Jaccard similarity.
+4. Pairs of sets expand to pairs of records after the last shuffle; records
+   sharing one set pair up with similarity 1.
 """
 
 from __future__ import annotations
@@ -26,109 +22,118 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from pressroom.functions import text as X
 from pressroom.operators import records as R
 from pressroom.session import ensure_checkpoint_dir
 
-BANDS = 30
-ROWS = 7
+HASHES = 512
+BANDS = 100
+ROWS = 16
+#: Copies travel in lists of those whose record numbers fall into one range of this width.
+COPIES_WIDTH = 1024
 _SEED = 20240101
 
 
-def minhash(n_hashes: int = BANDS * ROWS, seed: int = _SEED, chunk_words: int = 40_000):
-    """A pandas UDF mapping a word array to its ``n_hashes`` MinHash values.
+def sketches(bands: int = BANDS, rows: int = ROWS, n_hashes: int = HASHES, seed: int = _SEED):
+    """A pandas UDF mapping word hashes to ``keys``, one per band, and ``parity``, a 256-bit sketch.
 
-    Each word is hashed once (pandas' vectorised 64-bit hash); the
-    ``n_hashes`` hash functions are multiply-shift re-hashes of that value,
-    ``((a*h + b) mod 2**64) >> 32`` with odd ``a``, computed with numpy's
-    wrapping unsigned arithmetic.  The words of many sets are processed
-    together as one numpy matrix - at most ``chunk_words`` words at a time,
-    about 70 MB - and each set's minimum is a segmented ``np.minimum.reduceat``,
-    so there is no Python loop per word or per hash.  The UDF needs only numpy
-    and pandas on the executors.
+    The hash functions are the multiply-shift re-hashes ``a*h + b mod 2**32`` with odd ``a``.  One function at a
+    time runs over the words of a whole batch, and each set's minimum is a segmented ``np.minimum.reduceat``.
+
+    Every word flips one bit of the parity sketch.  Two sketches thus differ in at most as many bits as the sets
+    differ in words.
     """
     rng = np.random.default_rng(seed)
-    a = (rng.integers(0, 1 << 62, size=n_hashes, dtype=np.int64).astype(np.uint64) << np.uint64(1)) | np.uint64(1)
-    b = rng.integers(0, 1 << 62, size=n_hashes, dtype=np.int64).astype(np.uint64)
-    shift = np.uint64(32)
-
-    def chunk_signatures(sets) -> list:
-        import numpy as np_
-        import pandas as pd_
-
-        lengths = np_.fromiter((len(ws) for ws in sets), dtype=np_.int64, count=len(sets))
-        flat = np_.concatenate([np_.asarray(ws, dtype=object) for ws in sets])
-        h = pd_.util.hash_array(flat)[:, None]
-        with np_.errstate(over="ignore"):
-            mixed = (h * a[None, :] + b[None, :]) >> shift
-        starts = np_.concatenate(([0], np_.cumsum(lengths)[:-1]))
-        return list(np_.minimum.reduceat(mixed, starts, axis=0).astype(np_.int64))
-
-    @F.pandas_udf(ArrayType(LongType()))
-    def signatures(word_sets: pd.Series) -> pd.Series:
-        out, chunk, words = [], [], 0
-        for ws in word_sets:
-            if chunk and words + len(ws) > chunk_words:
-                out.extend(chunk_signatures(chunk))
-                chunk, words = [], 0
-            chunk.append(ws)
-            words += len(ws)
-        if chunk:
-            out.extend(chunk_signatures(chunk))
-        return pd.Series(out, index=word_sets.index)
-
-    return signatures
+    a = (rng.integers(0, 1 << 31, size=n_hashes) * 2 + 1).astype(np.uint32)
+    b = rng.integers(0, 1 << 32, size=n_hashes).astype(np.uint32)
+    chosen = np.stack([rng.choice(n_hashes, rows, replace=False) for _ in range(bands)])
+    mix = rng.integers(0, 1 << 62, size=(bands, rows + 1)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+
+    @F.pandas_udf("keys array<bigint>, parity array<bigint>")
+    def sketch(word_hashes: pd.Series) -> pd.DataFrame:
+        lengths = word_hashes.map(len).to_numpy()
+        h = np.concatenate(word_hashes.to_list() or [np.empty(0, np.int64)]).astype(np.int64).view(np.uint64)
+        starts = np.cumsum(lengths) - lengths
+        high = (h >> np.uint64(32)).astype(np.uint32)
+        least = np.stack([np.minimum.reduceat(high * a[i] + b[i], starts) for i in range(n_hashes)]).astype(np.uint64)
+        keys = np.empty((len(lengths), bands), np.uint64)
+        for band in range(bands):
+            key = np.full(len(lengths), mix[band, rows])
+            for place, i in enumerate(chosen[band]):
+                key = (key ^ least[i]) * mix[band, place]
+                key ^= key >> np.uint64(29)
+            keys[:, band] = key
+        bit, word = np.uint64(1) << (h & np.uint64(63)), (h >> np.uint64(6)) & np.uint64(3)
+        parity = np.stack([np.bitwise_xor.reduceat(np.where(word == i, bit, np.uint64(0)), starts) for i in range(4)], axis=1)
+        return pd.DataFrame({"keys": list(keys.view(np.int64)), "parity": list(parity.view(np.int64))})
+
+    return sketch
 
 
 def word_sets(log: DataFrame, min_words: int = 5) -> DataFrame:
     """``seq, words``: the distinct content tokens of each valid record with at least ``min_words``."""
     texts = R.nullable_fields(log, ("content",), keep=())
-    sets = texts.select("seq", F.array_sort(F.array_distinct(X.tokens(F.col("content")))).alias("words"))
+    sets = texts.select("seq", F.sort_array(F.array_distinct(X.tokens(F.col("content")))).alias("words"))
     return sets.where(F.size("words") >= min_words)
 
 
+def _of_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """``pairs`` of set numbers ``a, b`` with the ``columns`` of both sets, named ``<column>_a`` and ``<column>_b``."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+    return pairs
+
+
+def candidates(sketched: DataFrame) -> DataFrame:
+    """``a < b`` for the sets (``id, keys``) that share a key."""
+    keys = sketched.select("id", F.explode("keys").alias("key"))
+    left, right = keys.alias("l"), keys.alias("r")
+    return left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.id") < F.col("r.id"))).select(
+        F.col("l.id").alias("a"), F.col("r.id").alias("b")
+    ).distinct()
+
+
+def _similar_sets(sets: DataFrame, threshold: float, bands: int, rows: int) -> DataFrame:
+    """``a < b, similarity`` for the pairs of ``sets`` (``id, hashes``) that share a band and reach ``threshold``."""
+    sketched = sets.select("id", F.size("hashes").alias("n"), sketches(bands, rows)("hashes").alias("s"))
+    sketched = sketched.select("id", "n", "s.keys", "s.parity").checkpoint()
+
+    # Of n_a + n_b words, similar sets have at most this share in one set only.
+    apart = (F.col("n_a") + F.col("n_b")) * ((1 - threshold) / (1 + threshold)) + 1e-9
+    differing = sum(F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(4))
+    near = _of_both(candidates(sketched), sketched, "n", "parity").where(
+        (F.abs(F.col("n_a") - F.col("n_b")) <= apart) & (differing <= apart)
+    ).select("a", "b")
+    shared = F.size(F.array_intersect("hashes_a", "hashes_b"))
+    similarity = shared / (F.size("hashes_a") + F.size("hashes_b") - shared)
+    return _of_both(near, sets, "hashes").select("a", "b", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
+
+
 def near_duplicates(log: DataFrame, threshold: float = 0.8, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """``seq_a < seq_b`` with exact Jaccard similarity of their content word sets ``>= threshold``."""
-    ensure_checkpoint_dir(log.sparkSession)
-    sets = word_sets(log).withColumn("set_id", F.sha2(F.array_join("words", "\u0000"), 256))
-    # Signatures are computed where the sets already are (no extra exchange),
-    # then identical sets collapse to one row.  Both are used several times
-    # below, so they are materialised once, reliably, in the shared checkpoint
-    # folder instead of re-reading the log.
-    sets = sets.select("seq", "set_id", "words", minhash(bands * rows)(F.col("words")).alias("sig")).checkpoint()
-    members = sets.select("seq", "set_id")
-    signed = sets.groupBy("set_id").agg(F.first("words").alias("words"), F.first("sig").alias("sig")).checkpoint()
-    distinct_sets = signed.select("set_id", "words")
-    keys = signed.select(
-        "set_id",
-        F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                                 lambda i: F.xxhash64(F.slice("sig", i * rows + 1, rows)))).alias("band", "key"),
-    )
-    left = keys.alias("l")
-    right = keys.alias("r")
-    candidates = (
-        left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.key") == F.col("r.key"))
-                  & (F.col("l.set_id") < F.col("r.set_id")))
-        .select(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b"))
-        .distinct()
+    spark = log.sparkSession
+    ensure_checkpoint_dir(spark)
+    # Both tables are used several times below, so they are stored once instead of re-reading the log.
+    words = word_sets(log).select(
+        "seq", F.unhex(F.sha2(F.array_join("words", "\u0000"), 256)).alias("digest"),
+        F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
+    ).checkpoint()
+    sets = words.groupBy("digest").agg(
+        F.min("seq").alias("id"), F.count("*").alias("copies"), F.first("hashes").alias("hashes")
+    ).checkpoint()
+
+    in_range = F.floor(F.col("seq") / COPIES_WIDTH).alias("range")
+    lists = words.groupBy("digest", in_range).agg(F.collect_list("seq").alias("seqs"))
+    members = lists.join(sets.select("digest", "id"), "digest").select("id", "range", "seqs")
+    same = sets.where("copies > 1").select(F.col("id").alias("a"), F.col("id").alias("b"), F.lit(1.0).alias("similarity"))
+    pairs = _of_both(_similar_sets(sets, threshold, bands, rows).unionByName(same), members, "range", "seqs")
+    # Lists of many copies make many pairs, so pairs of lists are dealt evenly over all tasks.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = pairs.where("a <> b OR range_a <= range_b").repartition(parts)
+    expanded = spread.select("a", "b", "similarity", "seqs_b", F.explode("seqs_a").alias("s1")).select(
+        "a", "b", "similarity", "s1", F.explode("seqs_b").alias("s2")
     )
-    words = distinct_sets.select("set_id", "words")
-    verified = (
-        candidates.join(words.select(F.col("set_id").alias("a"), F.col("words").alias("wa")), "a")
-        .join(words.select(F.col("set_id").alias("b"), F.col("words").alias("wb")), "b")
-        .select("a", "b", (F.size(F.array_intersect("wa", "wb")) / F.size(F.array_union("wa", "wb"))).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
-    ma = members.select(F.col("set_id").alias("a"), F.col("seq").alias("s1"))
-    mb = members.select(F.col("set_id").alias("b"), F.col("seq").alias("s2"))
-    across = verified.join(ma, "a").join(mb, "b").select(
+    return expanded.where("a <> b OR s1 < s2").select(
         F.least("s1", "s2").alias("seq_a"), F.greatest("s1", "s2").alias("seq_b"), "similarity"
     )
-    m1 = members.select("set_id", F.col("seq").alias("s1"))
-    m2 = members.select("set_id", F.col("seq").alias("s2"))
-    within = m1.join(m2, "set_id").where(F.col("s1") < F.col("s2")).select(
-        F.col("s1").alias("seq_a"), F.col("s2").alias("seq_b"), F.lit(1.0).alias("similarity")
-    )
-    return across.unionByName(within)

@@ -9,7 +9,9 @@ from collections import defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from pressroom.operators import similarity
 from pressroom.plans import discovery
 from pressroom.sources.tables import table_path
 from tests.conftest import folder
@@ -77,6 +79,14 @@ def test_near_duplicates_against_all_pairs(spark, tables):
         assert abs(sim - exact[pair]) <= 0.05
 
 
+def test_prose_of_few_words_makes_few_candidates(spark):
+    """Unrelated sets that share a quarter of their words are not compared with each other."""
+    words = F.transform(F.sequence(F.lit(0), F.lit(59)), lambda i: F.pmod(F.xxhash64("id", i), F.lit(150)))
+    sets = spark.range(3000).select("id", F.transform(F.array_distinct(words), lambda w: F.xxhash64(w)).alias("hashes"))
+    sketched = sets.select("id", similarity.sketches()("hashes").alias("s")).select("id", "s.keys")
+    assert similarity.candidates(sketched).count() < 30
+
+
 def test_components_against_union_find(spark):
     path = folder("odd")
     parent: dict = {}
