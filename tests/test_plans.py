@@ -77,3 +77,17 @@ def test_inputs_are_spread_only_when_they_have_too_few_splits(spark):
     many = spark.range(100).repartition(cores * 2)
     assert T.spread_by_key(few, "id").rdd.getNumPartitions() == cores
     assert T.spread_by_key(many, "id").rdd.getNumPartitions() == cores * 2
+
+
+@pytest.fixture
+def without_small_tables(spark):
+    """Plans as for tables too large to broadcast unasked."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, before)
+
+
+def test_the_dense_matrix_is_not_shuffled(tables, without_small_tables):
+    assert "SortMergeJoin" not in plan_of(stats.author_category_matrix(tables[0]))
