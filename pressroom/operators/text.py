@@ -21,6 +21,8 @@ from pressroom.operators import records as R
 from pressroom.operators.ranking import top_k, top_k_per_group
 
 TEXT_FIELDS = ("title", "content", "publisher_name")
+#: More than the positions in any text.
+POSITIONS = 1 << 31
 
 
 def _check_field(field: str) -> None:
@@ -90,14 +92,15 @@ def text_summaries(log: DataFrame, stop_words: DataFrame, lemma_table: DataFrame
 def lemma_counts(lemmas: DataFrame, group: tuple[str, ...] = ()) -> DataFrame:
     """Occurrences per lemma with the first occurrence: ``<group...>, lemma, n, first_seq, first_pos``.
 
-    The first level groups by ``(lemma, seq)`` - satisfied by the records'
-    partitioning on ``seq``, so it needs no shuffle - and the second level
-    merges per lemma after a map-side partial aggregation.
+    A task holds one entry per lemma, however many articles it reads.  For that,
+    record number and position are compared as one number, ``seq * 2**31 + pos``.
     """
-    per_article = lemmas.groupBy(*group, "lemma", "seq").agg(F.count("*").alias("_n"), F.min("pos").alias("_pos"))
-    return per_article.groupBy(*group, "lemma").agg(
-        F.sum("_n").alias("n"), F.min("seq").alias("first_seq"), F.min_by("_pos", "seq").alias("first_pos")
+    seq = F.col("seq").cast("decimal(20,0)")
+    counts = lemmas.groupBy(*group, "lemma").agg(
+        F.count("*").alias("n"), F.min("seq").alias("first_seq"), F.min(seq * POSITIONS + F.col("pos")).alias("_first")
     )
+    first_pos = F.col("_first") - F.col("first_seq").cast("decimal(20,0)") * POSITIONS
+    return counts.select(*group, "lemma", "n", "first_seq", first_pos.cast("int").alias("first_pos"))
 
 
 def term_frequencies(log: DataFrame, stop_words: DataFrame, lemma_table: DataFrame) -> DataFrame:

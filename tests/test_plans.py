@@ -79,6 +79,16 @@ def test_inputs_are_spread_only_when_they_have_too_few_splits(spark):
     assert T.spread_by_key(many, "id").rdd.getNumPartitions() == cores * 2
 
 
+def per_article_aggregates(plan: str) -> list[str]:
+    """The aggregates over lemmas that keep an entry for every article."""
+    return [line for line in plan.splitlines() if "Aggregate(keys=" in line and "lemma#" in line.split("]")[0] and "seq#" in line.split("]")[0]]
+
+
+def test_words_per_category_keep_no_entry_per_article(tables):
+    log, stops, lemmas, _ = tables
+    assert not per_article_aggregates(plan_of(text.top_words_per_category(log, stops, lemmas)))
+
+
 @pytest.fixture
 def without_small_tables(spark):
     """Plans as for tables too large to broadcast unasked."""
