@@ -89,6 +89,11 @@ def test_words_per_category_keep_no_entry_per_article(tables):
     assert not per_article_aggregates(plan_of(text.top_words_per_category(log, stops, lemmas)))
 
 
+def test_top_words_keep_no_entry_per_article(tables):
+    log, stops, lemmas, _ = tables
+    assert not per_article_aggregates(plan_of(text.top_words(log, stops, lemmas)))
+
+
 @pytest.fixture
 def without_small_tables(spark):
     """Plans as for tables too large to broadcast unasked."""
