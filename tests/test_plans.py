@@ -94,6 +94,11 @@ def test_top_words_keep_no_entry_per_article(tables):
     assert not per_article_aggregates(plan_of(text.top_words(log, stops, lemmas)))
 
 
+def test_term_frequencies_keep_no_entry_per_article(tables):
+    log, stops, lemmas, _ = tables
+    assert not per_article_aggregates(plan_of(text.term_frequencies(log, stops, lemmas)))
+
+
 @pytest.fixture
 def without_small_tables(spark):
     """Plans as for tables too large to broadcast unasked."""
