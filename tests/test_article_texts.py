@@ -8,6 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from pressroom.operators import origins
 from pressroom.operators.joins import SHARE, join_to_keys
 from pressroom.operators.key_sentences import key_sentences
 from pressroom.operators.origins import article_origins
@@ -59,6 +60,18 @@ def test_origin_is_the_earliest_record_of_another_account(spark):
     assert got == {(0, 2, 1, 1, 1), (1, 1, 0, None, 0), (2, 1, 0, None, 0), (3, 1, 1, 0, 1)}
 
 
+def test_passages_travel_as_numbers(spark, monkeypatch):
+    seen = []
+
+    def join(rows, *args):
+        seen.append(dict(rows.dtypes))
+        return join_to_keys(rows, *args)
+
+    monkeypatch.setattr(origins, "join_to_keys", join)
+    article_origins(_log(spark, ("1_topic", 0, {"content": EIGHT})))
+    assert seen == [{"seq": "bigint", "passage": "bigint"}]
+
+
 def test_summaries_keep_sentences_as_they_stand(spark, dictionaries):
     log = _log(
         spark,
