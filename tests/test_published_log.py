@@ -58,6 +58,38 @@ def test_a_batch_published_again_adds_only_what_is_missing(spark):
     assert stored.where("log_time IS NULL OR log_offset IS NULL").count() == 0
 
 
+def topic_folders(spark, path):
+    """The folders of the log at ``path`` that hold each topic."""
+    stored = spark.read.parquet(path).select("topic", F.regexp_extract(F.input_file_name(), "(.*)/", 1).alias("at"))
+    return {r["topic"]: r["at"] for r in stored.groupBy("topic").agg(F.collect_set("at").alias("at")).collect()}
+
+
+def few_folders(found):
+    return all(len(at) == 1 for at in found.values()) and len({at[0] for at in found.values()}) <= log_store.TOPIC_GROUPS
+
+
+def test_accounts_of_a_published_log_share_folders(spark):
+    path = fresh_path(spark, "log")
+    log = log_of(spark, ["{}"] * 2).drop("topic").crossJoin(spark.range(100).select(F.concat("id", F.lit("_topic")).alias("topic")))
+    log = log.withColumn("seq", F.xxhash64("seq", "topic") % 1_000_000)
+    log_store.start_log(log.union(log).select(*log_store.LOG_COLUMNS), path)
+    articles = spark.range(50, 150).select("id", F.concat("id", F.lit("_topic")).alias("topic"), F.lit("[]").alias("value"))
+    log_store.publish(articles, path, ("id",))
+    found = topic_folders(spark, path)
+    assert len(found) == 150 and few_folders(found)
+    some = log_store.read_log(spark, path, ["60_topic", "140_topic", "none"])
+    assert sorted(r["topic"] for r in some.collect()) == ["140_topic", *["60_topic"] * 3]
+    assert log_store.TOPIC_GROUP in some._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_a_log_with_a_folder_for_each_topic_keeps_them(spark):
+    path = fresh_path(spark, "log")
+    log_store.write_deduplicated_log(log_of(spark, ["{}"] * 3), path)
+    log_store.publish(spark.createDataFrame([(1, "1_topic", "[]"), (2, "2_topic", "[]")], "id LONG, topic STRING, value STRING"), path, ("id",))
+    assert log_store.read_log(spark, path, ["1_topic"]).count() == 4
+    assert {at[0].rpartition("/")[2] for at in topic_folders(spark, path).values()} == {"topic=1_topic", "topic=2_topic"}
+
+
 def test_pages_by_cursor_read_the_log_once_and_few_ranges(spark):
     path = fresh_path(spark, "ranged")
     seqs = [*range(0, 40), *range(500, 503), *range(90_000, 90_050)]
