@@ -16,6 +16,7 @@ from pressroom.session import fresh_path
 from pressroom.sources import log_store
 from pressroom.sources.tables import read_if_stored
 from pressroom.streaming import jobs
+from pressroom.streaming.sources import SUBMISSIONS_SCHEMA
 from tests.conftest import assert_same_rows, folder, normalise
 
 NOON = datetime.datetime(2024, 5, 1, 12)
@@ -82,6 +83,21 @@ def test_accounts_of_a_published_log_share_folders(spark):
     assert log_store.TOPIC_GROUP in some._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
 
 
+def posts_of(spark, accounts):
+    """Made-up form posts, one for each account."""
+    made = [(i, i, NOON, "title", "text", "Art", "byline", None, None) for i in range(1, accounts + 1)]
+    return spark.createDataFrame(made, SUBMISSIONS_SCHEMA)
+
+
+def test_streamed_posts_share_folders(spark):
+    base = fresh_path(spark, "posts")
+    posts_of(spark, 80).write.parquet(f"{base}/in")
+    for query in jobs.start_submission_publisher(spark, f"{base}/in", f"{base}/log", f"{base}/bad", f"{base}/ck", available_now=True):
+        query.awaitTermination()
+    found = topic_folders(spark, f"{base}/log")
+    assert len(found) == 80 and few_folders(found)
+
+
 def test_a_log_with_a_folder_for_each_topic_keeps_them(spark):
     path = fresh_path(spark, "log")
     log_store.write_deduplicated_log(log_of(spark, ["{}"] * 3), path)
