@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from pressroom.operators import text as X
 from pressroom.operators.ranking import top_k_per_group
 
 WEEKS_BEFORE = 4
+#: A task holds an entry for every word of its articles, so it gets so many articles at most, about.
+ARTICLES_PER_TASK = 1 << 13
 #: Topics of articles that were sent without an account.
 WITHOUT_ACCOUNT = ("-1_topic", "0_topic")
 
@@ -28,13 +32,20 @@ def _likelihood_ratio(n: Column, total: Column, n_before: Column, total_before:
     )
 
 
+def _in_small_parts(log: DataFrame) -> DataFrame:
+    """``log`` partitioned by record as the removal of copies needs it, in parts that don't grow with the log."""
+    parts = math.ceil(log.count() / ARTICLES_PER_TASK)
+    enough = parts <= int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return log if enough else log.repartition(parts, "seq")
+
+
 def trending_terms(log: DataFrame, stop_words: DataFrame, lemma_table: DataFrame, k: int = 10) -> DataFrame:
     """Each week's ``k`` lemmas whose share of articles rose most against the four weeks before.
 
     Articles are counted per lemma and week first, so the windows over weeks see no articles.
     Returns ``week`` (its Monday), ``rank, lemma, n, n_before, score``.
     """
-    fields = R.valid_fields(log, {"text": (R.NULLABLE, "content"), "stamp": (R.STRING, "date_time")}, keep=())
+    fields = R.valid_fields(_in_small_parts(log), {"text": (R.NULLABLE, "content"), "stamp": (R.STRING, "date_time")}, keep=())
     week = F.trunc(parse_stamp(F.col("stamp")).cast("date"), "week")
     dated = fields.select("seq", "text", week.alias("week")).where(F.col("week").isNotNull())
     terms = X.terms_of(X.tokens_of(dated, ("week",)), stop_words, ("week",))

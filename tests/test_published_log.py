@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pressroom.functions.json import ARTICLE_FIELDS
-from pressroom.operators import curation, graph, records, stats
+from pressroom.operators import curation, graph, records, stats, trends
 from pressroom.plans import console, discovery, feeds, ingest
 from pressroom.session import fresh_path
 from pressroom.sources import log_store
@@ -163,6 +163,16 @@ def test_rejects_are_stored(spark, job):
     assert job is feeds.all_news_feed or found == every
 
 
+def test_tasks_that_count_trends_do_not_grow_with_the_log(spark, monkeypatch):
+    values = [json.dumps({"content": f"storm word{'abcd'[i % 4]}", "date_time": f"2024-05-{1 + i % 28:02}_12:00:00"}) for i in range(60)]
+    words = spark.createDataFrame([("the",)], "word STRING"), spark.createDataFrame([("storms", "storm")], "form STRING, lemma STRING")
+    expected = rows(trends.trending_terms(log_of(spark, values), *words))
+    monkeypatch.setattr(trends, "ARTICLES_PER_TASK", 2)
+    found = trends.trending_terms(log_of(spark, values), *words)
+    assert "hashpartitioning(seq#" in (plan := found._jdf.queryExecution().executedPlan().toString()) and ", 30)" in plan
+    assert expected and rows(found) == expected
+
+
 def test_long_chains_take_few_rounds(spark):
     links = [(i, f"b{i + j:04}") for i in range(1000) for j in (0, 1)]
     found = graph.components(spark.createDataFrame(links, "account LONG, byline STRING")).collect()
