@@ -98,6 +98,13 @@ def test_streamed_posts_share_folders(spark):
     assert len(found) == 80 and few_folders(found)
 
 
+def test_published_posts_share_folders(spark):
+    base = fresh_path(spark, "posts")
+    assert ingest.publish_submission_table(posts_of(spark, 80), f"{base}/log", f"{base}/bad").count() == 80
+    found = topic_folders(spark, f"{base}/log")
+    assert len(found) == 80 and few_folders(found)
+
+
 def test_a_log_with_a_folder_for_each_topic_keeps_them(spark):
     path = fresh_path(spark, "log")
     log_store.write_deduplicated_log(log_of(spark, ["{}"] * 3), path)
