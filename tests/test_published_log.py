@@ -16,7 +16,7 @@ from pressroom.session import fresh_path
 from pressroom.sources import log_store
 from pressroom.sources.tables import read_if_stored
 from pressroom.streaming import jobs
-from pressroom.streaming.sources import SUBMISSIONS_SCHEMA
+from pressroom.streaming.sources import SUBMISSIONS_SCHEMA, UPLOAD_FILES_SCHEMA
 from tests.conftest import assert_same_rows, folder, normalise
 
 NOON = datetime.datetime(2024, 5, 1, 12)
@@ -98,6 +98,16 @@ def test_streamed_posts_share_folders(spark):
     assert len(found) == 80 and few_folders(found)
 
 
+def test_streamed_uploads_share_folders(spark):
+    base = fresh_path(spark, "uploads")
+    made_up = [(f"{i}.json", '{"title":"a"},{"title":"b"}', i, NOON) for i in range(1, 81)]
+    spark.createDataFrame(made_up, UPLOAD_FILES_SCHEMA).write.parquet(f"{base}/in")
+    for query in jobs.start_upload_publisher(spark, f"{base}/in", f"{base}/log", f"{base}/bad", f"{base}/ck", available_now=True):
+        query.awaitTermination()
+    found = topic_folders(spark, f"{base}/log")
+    assert len(found) == 80 and few_folders(found)
+
+
 def test_published_posts_share_folders(spark):
     base = fresh_path(spark, "posts")
     assert ingest.publish_submission_table(posts_of(spark, 80), f"{base}/log", f"{base}/bad").count() == 80
