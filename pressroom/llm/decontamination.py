@@ -9,7 +9,8 @@ most words agree in some stretch around the hit.
 
 All steps are DataFrame expressions.  A window is hashed only if its first two words
 follow each other in the benchmark too, which a bitmap tells for most.  Seeds of the benchmark are broadcast while
-there are at most ``BROADCAST_SEEDS``; beyond that both sides are shuffled.
+there are at most ``BROADCAST_SEEDS``; beyond that both sides are shuffled.  Only documents with a hit are read again
+for the verification; another bitmap keeps most others out of its shuffle.
 
 Defined results: null texts have no words.  An item shorter than a window is too
 short to tell a leak from chance and never matches.  Repeated documents are
@@ -31,8 +32,8 @@ STRETCH = 12
 AGREEING = 0.8
 #: 16 bytes each.
 BROADCAST_SEEDS = 1_000_000
-#: 64-bit words of the table of the benchmark's word pairs.
-PAIR_TABLE = 1 << 16
+#: 64-bit words of a bitmap.
+BITMAP = 1 << 16
 
 
 def words_of(text: Column) -> Column:
@@ -56,17 +57,22 @@ def _seed_rows(df: DataFrame, key: str, starts: Column, at: str) -> DataFrame:
     return df.select(key, F.inline(windows)).select(key, at, F.explode("seeds").alias("seed"))
 
 
-def _pair_table(items: DataFrame) -> Column:
-    """A bitmap of the word pairs that windows of the benchmark start with, as an array."""
-    pair = items.select(F.explode(F.transform(_starts(F.col("words")), lambda i: _pair(F.col("words"), i))).alias("pair"))
-    bits = pair.groupBy(F.pmod(F.shiftrightunsigned("pair", 6), F.lit(PAIR_TABLE)).alias("id")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(pair & 63 as int)))").alias("bits")
+def _bitmap(hashes: DataFrame) -> Column:
+    """A bitmap of the hashes in a table's column ``hash``, as an array."""
+    bits = hashes.groupBy(F.pmod(F.shiftrightunsigned("hash", 6), F.lit(BITMAP)).alias("id")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(hash & 63 as int)))").alias("bits")
     )
-    table = items.sparkSession.range(PAIR_TABLE).join(bits, "id", "left")
+    table = hashes.sparkSession.range(BITMAP).join(bits, "id", "left")
     ordered = F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))))
     return table.agg(ordered["bits"].alias("bits")).scalar()
 
 
+def _may_hold(bitmap: Column, hashed: Column) -> Column:
+    """False for most hashes that a bitmap was not made of, true for all others."""
+    bits = F.get(bitmap, F.pmod(F.shiftrightunsigned(hashed, 6), F.lit(BITMAP)).cast("int"))
+    return F.getbit(bits, hashed.bitwiseAND(63).cast("int")) == 1
+
+
 def _agreement(words: Column, item: Column, shift: Column) -> Column:
     """The largest number of agreeing words in a stretch of an item that is aligned with a document."""
     agrees = F.transform(item, lambda w, i: F.when((i + shift >= 0) & (F.get(words, i + shift) == w), 1).otherwise(0))
@@ -75,6 +81,12 @@ def _agreement(words: Column, item: Column, shift: Column) -> Column:
     return F.array_max(F.transform(F.sequence(F.lit(1), F.size(item) - stretch + 1), count))
 
 
+def _texts_with_hits(texts: DataFrame, by_document: DataFrame) -> DataFrame:
+    """The documents of ``texts`` that ``by_document`` names, and few others."""
+    named = by_document.select(F.xxhash64("doc_id").alias("hash"))
+    return texts.where(_may_hold(_bitmap(named), F.xxhash64("doc_id")))
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items found in documents (``doc_id, text`` and ``item_id, text``).
 
@@ -86,16 +98,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     item_seeds = stored(_seed_rows(items, "item_id", starts, "item_at").distinct(), "benchmark-seeds")
     if item_seeds.count() <= BROADCAST_SEEDS:
         item_seeds = F.broadcast(item_seeds)
-    texts = documents.where(F.col("doc_id").isNotNull()).select("doc_id", words_of(F.col("text")).alias("words"))
-    texts = texts.withColumn("table", _pair_table(items))
-
-    def in_benchmark(i: Column) -> Column:
-        pair = _pair(F.col("words"), i)
-        bits = F.get("table", F.pmod(F.shiftrightunsigned(pair, 6), F.lit(PAIR_TABLE)).cast("int"))
-        return F.getbit(bits, pair.bitwiseAND(63).cast("int")) == 1
+    pairs = items.select(F.explode(F.transform(starts, lambda i: _pair(F.col("words"), i))).alias("hash"))
+    texts = documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    words = texts.select("doc_id", words_of(F.col("text")).alias("words")).withColumn("pairs", _bitmap(pairs))
+    in_benchmark = lambda i: _may_hold(F.col("pairs"), _pair(F.col("words"), i))
 
     hits = (
-        _seed_rows(texts, "doc_id", F.filter(starts, in_benchmark), "at")
+        _seed_rows(words, "doc_id", F.filter(starts, in_benchmark), "at")
         .join(item_seeds, "seed")
         .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
         .distinct()
@@ -105,8 +114,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         aligned.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "shift", "item")).alias("hits")), "seed-hits"
     )
     return (
-        texts.drop("table")
+        _texts_with_hits(texts, by_document)
         .join(by_document, "doc_id")
+        .select("doc_id", "hits", words_of(F.col("text")).alias("words"))
         .select("doc_id", F.explode(F.transform("hits", lambda h: F.struct(
             h["item_id"].alias("item_id"),
             h["shift"].alias("first_word"),

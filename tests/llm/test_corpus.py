@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pressroom.llm import decontamination, line_dedup, neighbours, packing, simhash, warc
 from pressroom.session import fresh_path
@@ -91,6 +92,22 @@ def test_leaks_with_changed_words_are_found(spark):
     assert decontamination.find_leaks(documents(spark, rows), benchmark.limit(0)).count() == 0
 
 
+def test_few_texts_without_hits_are_verified(spark, monkeypatch):
+    verified = []
+
+    def texts_with_hits(*args):
+        verified.append(chosen(*args))
+        return verified[-1]
+
+    chosen = decontamination._texts_with_hits
+    monkeypatch.setattr(decontamination, "_texts_with_hits", texts_with_hits)
+    item = text(random.Random(5), 25)
+    rows = spark.range(2000).select("id", F.when(F.col("id") % 400 == 7, item).otherwise("nothing to be found here"))
+    found = decontamination.find_leaks(rows.toDF("doc_id", "text"), spark.createDataFrame([(1, item)], "item_id LONG, text STRING"))
+    assert {r["doc_id"] for r in found.collect()} == {7, 407, 807, 1207, 1607}
+    assert verified[0].count() < 20
+
+
 @pytest.mark.parametrize("split_bytes", [97, 1 << 20])
 def test_archives_read_back_whatever_the_cuts(spark, split_bytes):
     pages = [(i, f"https://a.example/{i}\r\n", f"<p>{'é' * 600}{i % 3}</p>") for i in range(9)] + [(20, None, None), (21, "x", "")]
