@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressroom.operators import records as R
@@ -52,7 +52,14 @@ def _clusters(worded: DataFrame, k: int) -> DataFrame:
     vectors = weights.fit(worded).transform(worded).select("seq", "features").checkpoint()
     models = [KMeans(k=k, seed=seed, predictionCol="theme").fit(vectors) for seed in SEEDS]
     tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(vectors).select("seq", "theme")
+    return _numbered(tightest.transform(vectors).select("seq", "theme"))
+
+
+def _numbered(themes: DataFrame) -> DataFrame:
+    """Themes numbered in the order of their first records, whichever of equally tight clusterings was kept."""
+    firsts = themes.groupBy("theme").agg(F.min("seq").alias("first"))
+    numbers = firsts.select("theme", (F.row_number().over(Window.orderBy("first")) - 1).alias("number"))
+    return themes.join(F.broadcast(numbers), "theme").select("seq", F.col("number").alias("theme"))
 
 
 def _telling_words(themed: DataFrame, k: int = 10) -> DataFrame:
