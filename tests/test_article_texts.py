@@ -8,6 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from pressroom.operators import key_sentences as summaries
 from pressroom.operators import origins
 from pressroom.operators.joins import SHARE, join_to_keys
 from pressroom.operators.key_sentences import key_sentences
@@ -87,6 +88,17 @@ def test_summaries_keep_sentences_as_they_stand(spark, dictionaries):
     }
 
 
+@pytest.mark.parametrize("most", [0, 1000])
+def test_words_of_sentences_stay_with_their_article(spark, dictionaries, monkeypatch, most):
+    monkeypatch.setattr(summaries, "BROADCAST_LEMMAS", most)
+    log = _log(spark, *[("1_topic", 0, {"content": f"Storm {w}. Goal. Rain. {w} goal {w}. The. Rain."}) for w in ("wind", "team", "coach")])
+    got = {r.summary for r in summaries.key_sentences(log, *dictionaries).collect()}
+    assert got == {f"Storm {w}. Goal. {w} goal {w}." for w in ("wind", "team", "coach")}
+    texts = log.select("seq", F.get_json_object("value", "$.content").alias("content")).repartition(3, "seq")
+    words = summaries._lemma_counts(texts, *map(F.broadcast, dictionaries))
+    assert words._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_themes_follow_the_wording(spark):
     path = folder("sf0.01")
     themes = discovery.article_themes(spark, path).checkpoint()
