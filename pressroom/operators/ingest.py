@@ -56,17 +56,10 @@ def framed_text(body: Column, body_format: str = OBJECTS) -> Column:
     raise ValueError(f"body_format must be one of {', '.join(BODY_FORMATS)}")
 
 
-def _objects(framed: Column) -> Column:
-    """The texts of the objects of a framed body; NULL if it is not one array of objects with distinct keys.
-
-    An added last object with the text's hash shows that the array ends where the text does.
-    """
-    mark = F.xxhash64(framed).cast("string")
-    marked = F.regexp_replace(framed, F.lit(r"\]\s*\z"), F.concat(F.lit(',{"end":"'), mark, F.lit('"}]')))
-    as_maps = F.from_json(marked, "array<map<string,string>>", J.STRICT)
+def _objects(framed: Column, mark: Column, as_maps: Column, texts: Column) -> Column:
+    """The texts of the objects of a framed body; NULL if it is not one array of objects with distinct keys."""
     ends = F.coalesce(F.try_element_at(F.get(as_maps, F.size(as_maps) - 1), F.lit("end")) == mark, F.lit(False))
     all_objects = F.forall(as_maps, lambda o: o.isNotNull() & ~J.repeats(F.map_keys(o)))
-    texts = F.from_json(marked, "array<string>", J.STRICT)
     none = F.array().cast("array<string>")
     return F.when(framed.rlike(r"\A\s*\[\s*\]\s*\z"), none).when(ends & all_objects, F.slice(texts, 1, F.size(texts) - 1))
 
@@ -74,12 +67,23 @@ def _objects(framed: Column) -> Column:
 def frame_uploads(files: DataFrame, body_format: str = OBJECTS) -> DataFrame:
     """One row per file: ``path, user_id, received_at, body, framed, accepted, objects`` (JSON texts; NULL if rejected).
 
-    The objects pass through a generator, since the optimizer would otherwise copy the
-    parse into every filter and column that uses them.
+    A body is parsed with an added last object that holds the text's hash, which shows that the array
+    ends where the text does.  It is parsed once into maps, for the keys, and once into texts.  Both pass
+    through a generator, since the optimizer would otherwise copy the parse into every filter and column
+    that uses them.
     """
-    framed = files.select("path", "user_id", "received_at", "body", framed_text(F.col("body"), body_format).alias("framed"))
-    parsed = framed.select("*", F.inline(F.array(F.struct(_objects(F.col("framed")).alias("objects")))))
-    return parsed.withColumn("accepted", F.col("objects").isNotNull())
+    columns = ["path", "user_id", "received_at", "body", "framed"]
+    framed = files.select(*columns[:-1], framed_text(F.col("body"), body_format).alias("framed"))
+    hashed = framed.select("*", F.xxhash64("framed").cast("string").alias("mark"))
+    closing = F.concat(F.lit(',{"end":"'), F.col("mark"), F.lit('"}]'))
+    marked = hashed.select("*", F.regexp_replace("framed", F.lit(r"\]\s*\z"), closing).alias("marked"))
+    parses = F.struct(
+        F.from_json("marked", "array<map<string,string>>", J.STRICT).alias("maps"),
+        F.from_json("marked", "array<string>", J.STRICT).alias("texts"),
+    )
+    parsed = marked.select(*columns, "mark", F.inline(F.array(parses)))
+    objects = _objects(*map(F.col, ("framed", "mark", "maps", "texts")))
+    return parsed.select(*columns, objects.alias("objects")).withColumn("accepted", F.col("objects").isNotNull())
 
 
 def upload_scan(files: DataFrame) -> DataFrame:

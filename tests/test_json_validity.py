@@ -81,6 +81,11 @@ def test_uploads_are_accepted_whole_or_not_at_all(spark):
     assert got == {str(i): n for i, n in enumerate(bodies.values())}
 
 
+def test_a_body_is_parsed_once_for_keys_and_once_for_texts(spark):
+    framed = ingest.frame_uploads(uploads_of(spark, '{"t":1}')).where("accepted")
+    assert framed._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 2
+
+
 def test_large_upload(spark):
     body = F.array_join(F.array_repeat(F.concat(F.lit('{"t":"'), F.repeat(F.lit("x"), 1_000_000), F.lit('"}')), 140), ",")
     files = uploads_of(spark, "").withColumn("body", body)

@@ -69,6 +69,19 @@ def few_folders(found):
     return all(len(at) == 1 for at in found.values()) and len({at[0] for at in found.values()}) <= log_store.TOPIC_GROUPS
 
 
+def test_articles_are_made_once_while_they_are_published(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def value(i):
+        made.add(1)
+        return f'{{"title": "{i}"}}'
+
+    ids = spark.range(0, 40, 1, 4)
+    articles = ids.select("id", F.concat(F.col("id") % 3, F.lit("_topic")).alias("topic"), F.udf(value, "string")("id").alias("value"))
+    published = log_store.publish(articles, fresh_path(spark, "log"), ("id",))
+    assert published.count() == 40 and made.value == 40
+
+
 def test_accounts_of_a_published_log_share_folders(spark):
     path = fresh_path(spark, "log")
     log = log_of(spark, ["{}"] * 2).drop("topic").crossJoin(spark.range(100).select(F.concat("id", F.lit("_topic")).alias("topic")))
