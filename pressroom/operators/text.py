@@ -34,7 +34,7 @@ def field_text(log: DataFrame, field: str, carry: tuple[str, ...] = ()) -> DataF
     """Valid records with one text field decoded nullably: ``seq, <carry...>, text``."""
     _check_field(field)
     names = tuple(dict.fromkeys((field, *carry)))
-    fields = R.nullable_fields(log, names, keep=())
+    fields = R.nullable_fields(log, names, keep=(), shuffle_first=True)
     return fields.select("seq", *carry, F.col(field).alias("text"))
 
 

@@ -111,3 +111,9 @@ def without_small_tables(spark):
 
 def test_the_dense_matrix_is_not_shuffled(tables, without_small_tables):
     assert "SortMergeJoin" not in plan_of(stats.author_category_matrix(tables[0]))
+
+
+def test_texts_are_not_sorted_where_they_are_read(tables):
+    log, stops, lemmas, _ = tables
+    plan = plan_of(text.term_frequencies(log, stops, lemmas))
+    assert "Sort" not in plan[plan.index("Exchange hashpartitioning(seq"):]
